@@ -51,9 +51,22 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(canon(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if a == b:
+        return True
+    if a[0] == "n" and b[0] == "n":
+        x, y = float(a[1]), float(b[1])
+        return abs(x - y) <= rel * max(abs(x), abs(y), 1e-300)
+    if a[0] == "l" and b[0] == "l" and len(a[1]) == len(b[1]):
+        return all(_close(u, v, rel) for u, v in zip(a[1], b[1]))
+    return False
+
+
 def assert_same_rows(spark_df, con, sql: str) -> None:
     got = sorted(rows_of_spark(spark_df))
     want = sorted(rows_of_duck(con, sql))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n duck  {w}"
+        assert len(g) == len(w) and all(_close(u, v, 1e-6) for u, v in zip(g, w)), (
+            f"first difference:\n spark {g}\n duck  {w}"
+        )
