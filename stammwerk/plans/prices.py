@@ -56,7 +56,8 @@ def sales_price_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A self-join on the price key and the quantity break (NULL equal to NULL)
     with the two interval inequalities as the join's residual condition; the
-    pair is emitted once, lower ID first.
+    pair is emitted once, lower ID first. A row without a start date has an
+    unknown period and overlaps nothing.
     """
     p = SourceTables(spark, source_dir).sales_prices.select(
         "ID", "Mandant", "Artikelnummer", "Preisliste", "AbMenge", "GueltigAb", "GueltigBis", "Einzelpreis"
@@ -134,7 +135,7 @@ SELECT a.ID AS id_a, b.ID AS id_b, a.Mandant, a.Artikelnummer, a.Preisliste, a.E
 FROM sales_prices a JOIN sales_prices b
   ON a.Mandant = b.Mandant AND a.Artikelnummer = b.Artikelnummer AND a.Preisliste = b.Preisliste
  AND a.AbMenge IS NOT DISTINCT FROM b.AbMenge AND a.ID < b.ID
- AND (b.GueltigBis IS NULL OR a.GueltigAb < b.GueltigBis) AND (a.GueltigBis IS NULL OR b.GueltigAb < a.GueltigBis)
+ AND a.GueltigAb < coalesce(b.GueltigBis, TIMESTAMP '9999-12-31') AND b.GueltigAb < coalesce(a.GueltigBis, TIMESTAMP '9999-12-31')
 """
 
 PRICE_COMPLETENESS_SQL = """
