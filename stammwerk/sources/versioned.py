@@ -23,9 +23,14 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # An open marker keeps the record folder present, so reading it never fails.
+        write_record(
+            spark, f"{self.root}/commits/open-{uuid.uuid4().hex}",
+            {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}, VERSION_RECORD,
+        )
 
     def _latest(self):
-        recs = [r for r in read_records(self.spark, f"{self.root}/commits", VERSION_RECORD) if r.data_path]
+        recs = [r for r in read_records(self.spark, f"{self.root}/commits", VERSION_RECORD) if r.data_path and r.seq is not None]
         if not recs:
             return None
         return max(recs, key=lambda r: (r.seq, r.committed_at))
