@@ -195,19 +195,42 @@ def article_quality_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_kpis(_enriched(t), t.article_groups, t.article_suppliers, t.bom_lines)
 
 
-def kpi_header(source_label: str, created_at) -> DataFrame:
-    """The three note lines above the key figures: source, creation time, blank.
+def kpi_header(spark: SparkSession, source_label: str, created_at) -> DataFrame:
+    """The three note lines above the key figures: source, creation time, blank line.
 
-    ``created_at`` is passed in so a rerun can reproduce the sheet.
+    ``created_at`` is passed in, so a rerun can reproduce the sheet exactly.
     """
-    from pyspark.sql import SparkSession as _S
-
-    spark = _S.getActiveSession()
-    stamp = created_at.strftime("%d.%m.%Y %H:%M")
-    return spark.createDataFrame(
-        [(1, f"Quelle: {source_label}"), (2, f"Erstellt: {stamp}"), (3, "")],
-        "line int, text string",
+    base = spark.createDataFrame([(source_label, created_at)], "label string, ts timestamp_ntz")
+    lines = F.array(
+        F.struct(F.lit(1).alias("line"), F.concat(F.lit("Quelle: "), F.col("label")).alias("text")),
+        F.struct(
+            F.lit(2).alias("line"),
+            F.concat(F.lit("Erstellt: "), F.date_format("ts", "dd.MM.yyyy HH:mm")).alias("text"),
+        ),
+        F.struct(F.lit(3).alias("line"), F.lit("").alias("text")),
     )
+    return base.select(F.inline(lines))
+
+
+def write_article_workbook(
+    spark: SparkSession, source_dir: str, out_dir: str, created_at, source_label: str | None = None
+) -> list[str]:
+    """Write the article review bundle: article master, key figures with their
+    header lines, product groups with counts, and the single-level BOM."""
+    from stammwerk.plans.bom import bom_single_level
+    from stammwerk.plans.groups import product_group_counts
+    from stammwerk.sources.sinks import write_bundle
+
+    t = SourceTables(spark, source_dir)
+    enriched = _enriched(t)
+    reports = {
+        "article_master": label_articles(enriched),
+        "quality_header": kpi_header(spark, source_label or source_dir, created_at),
+        "quality_kpis": quality_kpis(enriched, t.article_groups, t.article_suppliers, t.bom_lines),
+        "product_groups": product_group_counts(spark, source_dir),
+        "bom_single_level": bom_single_level(spark, source_dir),
+    }
+    return write_bundle(reports, out_dir)
 
 
 def articles_without_name(spark: SparkSession, source_dir: str) -> DataFrame:

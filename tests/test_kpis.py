@@ -42,3 +42,13 @@ def test_lookup_rules_on_made_up_rows(spark):
     assert e[(2, "A1")].Warengruppe is None
     assert e[(1, "A1")].AnzahlLieferanten == 2
     assert e[(1, "A2")].HatStueckliste and not e[(1, "A1")].HatStueckliste
+
+
+def test_workbook_bundle(spark, sf_small, scratch_dir):
+    import datetime as dt
+
+    paths = articles.write_article_workbook(spark, sf_small, f"{scratch_dir}/wb", dt.datetime(2026, 3, 4, 5, 6))
+    header = [r.text for r in spark.read.parquet(paths[1]).orderBy("line").collect()]
+    assert header[1] == "Erstellt: 04.03.2026 05:06" and header[2] == ""
+    assert spark.read.parquet(paths[2]).count() == 18
+    assert spark.read.parquet(paths[0]).count() == spark.read.parquet(f"{sf_small}/articles.parquet").count()
