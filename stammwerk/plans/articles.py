@@ -356,24 +356,27 @@ def duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Articles of one tenant whose names or maker numbers are alike but not equal.
 
-    Two values are alike when they agree after folding case and dropping every
-    character that is not a letter or digit ('Mutter DN50' ~ 'mutter dn-50',
-    'AB-123' ~ 'ab 123'). A group is a (tenant, kind, folded value) with two or
-    more distinct article numbers and two or more distinct trimmed spellings;
-    each member is listed once with its own spelling. Exact duplicates are
+    Two values are alike when they agree after folding case, writing umlauts
+    and sharp s as ae, oe, ue, ss, and dropping every character that is not a
+    letter or digit ('Rückschlagventil' ~ 'Rueckschlagventil', 'AB-123' ~
+    'ab 123', ' Ventil' ~ 'Ventil'). A group is a (tenant, kind, folded value)
+    with two or more distinct article numbers and two or more distinct
+    spellings as stored; each member is listed once with its own spelling. Exact duplicates are
     left to duplicate_candidates. Grouping, not pairing, keeps the output
     linear in the number of articles.
     """
     a = SourceTables(spark, source_dir).articles
     parts = []
     for kind in ("Bezeichnung1", "HArtikelnummer"):
-        value = ustrip(kind)
+        folded = F.lower(F.col(kind))
+        for umlaut, plain in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
+            folded = F.regexp_replace(folded, umlaut, plain)
         parts.append(
             a.select(
                 "Mandant",
                 F.lit(kind).alias("match_kind"),
-                F.lower(F.regexp_replace(F.col(kind), r"[^\p{L}\p{N}]", "")).alias("folded"),
-                value.alias("value"),
+                F.regexp_replace(folded, r"[^\p{L}\p{N}]", "").alias("folded"),
+                F.col(kind).alias("value"),
                 "Artikelnummer",
             ).where(F.col("folded").isNotNull() & (F.col("folded") != ""))
         )
