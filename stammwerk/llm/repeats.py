@@ -12,10 +12,12 @@ they stand, and neighbouring windows mostly agree.
    these keys. Neighbours with equal text are repeats of the first one.
 2. Suffixes that share only the gram are compared window by window in the same
    order, with the text around them.
-3. A range or batch can begin or end inside a run of equal suffixes. Whatever
-   touches such a boundary is passed on and compared across boundaries, by taking the
-   first place of each window. A passage found in a third of all documents is
-   therefore spread over many tasks like any other text.
+3. A range can begin or end inside a run of equal suffixes, so whatever touches its
+   boundaries also goes to the second step. Suffixes that share a gram meet in one
+   task there, unless they are more than a task should hold. Such a group is dealt in
+   parts, whose windows are compared across their boundaries by taking the first
+   place of each. A passage found in a third of all documents is therefore spread
+   over many tasks like any other text.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from stammwerk.operators.graph import materialize
 WINDOW = 100
 #: Bytes by which a suffix is elected and first compared.
 GRAM = 36
+#: Suffixes sharing a gram that one task compares; larger groups are dealt in parts.
+PART_SUFFIXES = 50_000
 #: Kinds of marks: windows that repeat earlier text; windows that do unless they are
 #: listed as first; and windows that no earlier place has.
 REPEAT, UNLESS_FIRST, FIRST = 0, 1, 2
@@ -123,7 +127,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts, data = flat_text(batch.column(1))
         marks = batch.column(2)
         flat = marks.flatten()
-        lead, at, n = (flat.field(k).to_numpy() for k in range(3))
+        lead, part, at, n = (flat.field(k).to_numpy() for k in range(4))
         row = np.repeat(np.arange(batch.num_rows), np.diff(marks.offsets.to_numpy()))
         lengths = n.astype(np.int64) + WINDOW - 1
         offsets = np.concatenate([[0], np.cumsum(lengths)])
@@ -132,21 +136,44 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             pa.binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(covered)]
         )
         yield pa.RecordBatch.from_arrays(
-            [pa.array(lead), ids.take(pa.array(row)), pa.array(at), around], names=["lead", "id", "at", "around"]
+            [pa.array(lead), pa.array(part), ids.take(pa.array(row)), pa.array(at), around],
+            names=["lead", "part", "id", "at", "around"],
         )
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that none ends inside a group of ``lead`` and ``part``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lead, part = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        new = _changes(lead, part)
+        if waiting:
+            last = waiting[-1].slice(waiting[-1].num_rows - 1)
+            new[0] = last.column(0)[0].as_py() != lead[0] or last.column(1)[0].as_py() != part[0]
+        begins = np.flatnonzero(new)
+        if len(begins):
+            waiting.append(batch.slice(0, begins[-1]))
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+            batch = batch.slice(begins[-1])
+        waiting.append(batch)
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark windows that an earlier suffix of the same gram also has.
 
-    For the first and last gram of a batch, which other batches may have too, the
-    windows not repeated here are returned with their hash, to be compared there.
+    For a group dealt in parts (``part`` is not 0), the windows not repeated in this
+    part are returned with their hash, to be compared across parts.
     """
-    for batch in batches:
+    for batch in _whole_groups(batches):
         if not batch.num_rows:
             continue
-        lead, ids, at = (batch.column(k).to_numpy() for k in range(3))
-        around = batch.column(3)
+        lead, part_of, ids, at = (batch.column(k).to_numpy() for k in range(4))
+        around = batch.column(4)
         ends = np.frombuffer(around.buffers()[1], np.int32)[around.offset :][: len(around) + 1].astype(np.int64)
         data = np.frombuffer(around.buffers()[2], np.uint8)
         hashes, rows, places = [], [], []
@@ -159,12 +186,12 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             places.append((np.arange(count) - part.starts[row])[inside])
         window, row, place = (np.concatenate(x) for x in (hashes, rows, places))
         place = place + at[row]
-        order = np.lexsort((place, ids[row], window, lead[row]))
+        order = np.lexsort((place, ids[row], window, part_of[row], lead[row]))
         window, row, place = window[order], row[order], place[order]
-        new = _changes(lead[row], window)
+        new = _changes(lead[row], part_of[row], window)
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
         repeat = (ids[row] != ids[row[head]]) | (place != place[head])
-        edge = ~repeat & ((lead[row] == lead[0]) | (lead[row] == lead[-1]))
+        edge = ~repeat & (part_of[row] > 0)
         kept = np.flatnonzero(repeat | edge)
         # Neighbouring repeats of a document become one mark.
         kept = kept[np.lexsort((place[kept], ids[row[kept]], edge[kept]))]
@@ -253,10 +280,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = ["lead", "text", "id", "at"]
     ordered = suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys)
     marks = materialize(ordered.mapInArrow(_compare_neighbours, "lead long, id long, at long, n int"))
-    partly = marks.where("lead is not null").groupBy("id").agg(F.collect_list(F.struct("lead", "at", "n")).alias("marks"))
-    around = texts.join(partly, "id").mapInArrow(_surroundings, "lead long, id long, at long, around binary")
-    keys = ["lead", "id", "at"]
-    compared = around.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    partly = marks.where("lead is not null")
+    large = partly.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / PART_SUFFIXES).alias("parts")).where("parts > 1")
+    part = F.coalesce(F.expr("int(pmod(xxhash64(id), parts)) + 1"), F.lit(0)).alias("part")
+    dealt = partly.join(large, "lead", "left").select("id", F.struct("lead", part, "at", "n").alias("mark"))
+    by_text = dealt.groupBy("id").agg(F.collect_list("mark").alias("marks"))
+    around = texts.join(by_text, "id").mapInArrow(_surroundings, "lead long, part int, id long, at long, around binary")
+    compared = around.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part")
     compared = compared.mapInArrow(_compare_windows, "lead long, window long, id long, at long, n int")
     edges = compared.where("window is not null")
     first = edges.groupBy("lead", "window").agg(F.min(F.struct("id", "at")).alias("place"))

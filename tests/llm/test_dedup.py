@@ -81,6 +81,11 @@ def test_passages_are_compared_across_batches(spark, texts):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_passages_of_many_documents_are_compared_in_parts(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_SUFFIXES", 2)
+    assert cut_rows(repeats.remove_repeats(documents(spark, texts))) == brute_repeats(texts)
+
+
 def test_repeated_rows_are_one_document(spark, texts):
     docs = documents(spark, texts[:30])
     twice = repeats.remove_repeats(docs.unionByName(docs))
