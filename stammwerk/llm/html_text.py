@@ -7,7 +7,9 @@ tree. Messages passed upward from the leaves and back downward (the sum-product
 algorithm) give each node its exact marginal probability, and blocks of nodes that
 are more likely main text than not are returned.
 
-All probabilities are counts from labelled pages, made in the cluster.
+All probabilities are counts from labelled pages: half of their weight has the
+corpus itself, as far as its markup says what is main text, and half a set of example
+layouts, since a corpus from a few sites does not show every kind of frame.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import exp, log
 from typing import NamedTuple
 
@@ -66,11 +68,13 @@ class Node:
 
 
 class TreeModel(NamedTuple):
-    """Log odds of each observation, and P(main text) of a node by that of its parent."""
+    """Log odds of each observation, and P(main text) of each kind of element below its parent.
+
+    ``below`` has the probability below a frame and below main text.
+    """
 
     evidence: dict[str, float]
-    below_frame: float
-    below_text: float
+    below: dict[str, tuple[float, float]]
 
 
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -139,15 +143,18 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     return nodes, blocks
 
 
+def kind(node: Node) -> str:
+    """The kind of element that decides how a node follows its parent."""
+    if node.tag in FRAME_TAGS:
+        return "frame"
+    if node.tag in ("article", "main"):
+        return "text"
+    return "heading" if node.tag[:1] == "h" and node.tag[1:].isdigit() else node.tag
+
+
 def observations(node: Node) -> list[str]:
-    """What speaks for or against a node: the kind of its tag, its names and its own text."""
-    tag = node.tag
-    if tag in FRAME_TAGS:
-        seen = ["tag frame"]
-    elif tag in ("article", "main"):
-        seen = ["tag text"]
-    else:
-        seen = ["tag heading" if tag[:1] == "h" and tag[1:].isdigit() else "tag " + tag]
+    """What a node's names and own text say about it."""
+    seen = []
     if node.names & FRAME_WORDS:
         seen.append("named frame")
     elif node.names & TEXT_WORDS:
@@ -161,13 +168,14 @@ def observations(node: Node) -> list[str]:
 
 def marginals(nodes: list[Node], model: TreeModel) -> list[float]:
     """P(main text) of each node, given all observations of its page."""
-    evidence, rise, stay = model
+    evidence, below = model
     count = len(nodes)
+    follow = [below.get(kind(node), below[""]) for node in nodes]
     # Upward: what a node's subtree says about it, as a ratio of text to frame.
     up = [exp(max(-30.0, min(30.0, sum(evidence.get(o, 0.0) for o in observations(n))))) for n in nodes]
     message = [1.0] * count
     for k in range(count - 1, 0, -1):
-        ratio = up[k]
+        ratio, (rise, stay) = up[k], follow[k]
         message[k] = (stay * ratio + 1 - stay) / (rise * ratio + 1 - rise)
         parent = nodes[k].parent
         up[parent] = max(1e-30, min(1e30, up[parent] * message[k]))
@@ -175,7 +183,7 @@ def marginals(nodes: list[Node], model: TreeModel) -> list[float]:
     result = [0.0] * count
     for k in range(1, count):
         above = result[nodes[k].parent]
-        odds = above / max(1 - above, 1e-30) / message[k]
+        odds, (rise, stay) = above / max(1 - above, 1e-30) / message[k], follow[k]
         prior = (stay * odds + rise) / ((1 - stay) * odds + 1 - rise)
         ratio = min(prior * up[k], 1e30)
         result[k] = ratio / (1 + ratio)
@@ -192,55 +200,79 @@ def main_text(page: str, model: TreeModel) -> str:
 def semantic_labels(nodes: list[Node]) -> list[bool] | None:
     """Which nodes are main text by the page's own markup; None if it does not say.
 
-    Main text is what stands in an ``article`` or ``main`` element and in no element
-    that is made or named for something else.
+    Main text is what stands in an element made or named as ``article`` or ``main``,
+    and in none that is made or named for something else.
     """
     inside = [False] * len(nodes)
     for k, node in enumerate(nodes[1:], 1):
         frame = node.tag in FRAME_TAGS or node.names & FRAME_WORDS
-        inside[k] = not frame and (inside[node.parent] or node.tag in ("article", "main"))
+        inside[k] = not frame and (inside[node.parent] or bool({"article", "main"} & {node.tag, *node.names}))
     return inside if any(inside) else None
 
 
+def example_layouts() -> Iterator[str]:
+    """Pages with every kind of frame around and inside a main text, made by a rule."""
+    sentence, short = "Some words of a text. " * 8, "A short one."
+    links = "<ul><li><a href='#'>One</a><li><a href='#'>Two more</a></ul>"
+    inner = [f"<p>{short}</p>", links, f"<h3>Title</h3><p>{sentence}</p>", f"<div>{sentence}</div>", "<p><a href='#'>More of it</a></p>", short]
+    kinds = [(tag, "") for tag in sorted(FRAME_TAGS)] + [("div", f" class='{word}'") for word in sorted(FRAME_WORDS)]
+    frames = [f"<{tag}{name}>{inner[k % len(inner)]}</{tag}>" for k, (tag, name) in enumerate(kinds)]
+    items = f"<ul><li>{short}</li><li>{sentence}</li></ul>"
+    table = f"<table><tr><th>Name</th><td>{short}</td></tr></table>"
+    quote = f"<blockquote><p>{sentence}</p></blockquote>"
+    mains = [("article", ""), ("main", ""), ("div", " class='article'"), ("div", " id='main'")]
+    for k, frame in enumerate(frames):
+        tag, name = mains[k % len(mains)]
+        text = f"<h1>A title</h1><p>{sentence}</p><p>{short}</p><p>No stop</p>" + (items, table, quote, f"<div><p>{sentence}</p></div>")[k % 4]
+        before, after = frames[(k + 7) % len(frames)], "".join(frames[(k + m) % len(frames)] for m in (13, 23, 31))
+        yield f"<body>{before}<div><{tag}{name}>{text}{frame}</{tag}>{after}</div></body>"
+
+
+def _counted(pages: Iterable[str]) -> Counter:
+    """How often nodes of either side have each observation and each kind of parent."""
+    seen: Counter = Counter()
+    for page in pages:
+        nodes, _ = parse(page)
+        labels = semantic_labels(nodes)
+        for k, node in enumerate(nodes[1:] if labels else [], 1):
+            for child in (kind(node), ""):
+                seen[f"{'text' if labels[node.parent] else 'frame'} > {child}", labels[k]] += 1
+            seen["nodes", labels[k]] += 1
+            seen.update((o, labels[k]) for o in observations(node))
+    return seen
+
+
 def train(pages: DataFrame, html_col: str = "html", max_labelled: int = MAX_LABELLED) -> TreeModel:
-    """Count observations and parent-child pairs over pages whose markup labels them.
+    """Learn from pages whose markup tells their main text, and from the example layouts.
 
     At most ``max_labelled`` pages are read, spread evenly by a hash of their markup.
-    Each pair and observation counts once more than seen, so a model of no page at all
-    prefers neither side.
+    Without any labelled page the model knows the example layouts only.
     """
     chosen = pages.select(F.col(html_col).alias("page")).where("page is not null")
     chosen = chosen.withColumn("order", F.xxhash64("page")).orderBy("order").limit(max_labelled).select("page")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for page in batch["page"]:
-                nodes, _ = parse(page)
-                labels = semantic_labels(nodes)
-                if labels is None:
-                    continue
-                for k, node in enumerate(nodes[1:], 1):
-                    seen["below text" if labels[node.parent] else "below frame", labels[k]] += 1
-                    seen.update((o, labels[k]) for o in observations(node))
-                    seen["nodes", labels[k]] += 1
-        yield pd.DataFrame([(what, bool(is_text), n) for (what, is_text), n in seen.items()], columns=["what", "is_text", "n"])
-
-    counts = chosen.mapInPandas(count, "what string, is_text boolean, n long").groupBy("what", "is_text").agg(F.sum("n").alias("n"))
-    found = {(row["what"], row["is_text"]): row["n"] for row in counts.collect()}
-    total = {side: found.get(("nodes", side), 0) + 2 for side in (True, False)}
-
-    def share(what: str) -> float:
-        text, frame = found.get((what, True), 0) + 1, found.get((what, False), 0) + 1
-        return text / (text + frame)
-
-    special = ("nodes", "below text", "below frame")
-    evidence = {
-        what: log((found.get((what, True), 0) + 1) / total[True]) - log((found.get((what, False), 0) + 1) / total[False])
-        for what, _ in found
-        if what not in special
-    }
-    return TreeModel(evidence, share("below frame"), share("below text"))
+        seen = _counted(page for batch in batches for page in batch["page"])
+        yield pd.DataFrame([(what, bool(side), n) for (what, side), n in seen.items()], columns=["what", "is_text", "n"])
+
+    counts = chosen.repartition("page").mapInPandas(count, "what string, is_text boolean, n long")
+    rows = counts.groupBy("what", "is_text").agg(F.sum("n").alias("n")).collect()
+    corpus = Counter({(row["what"], row["is_text"]): row["n"] for row in rows})
+    sources = [c for c in (corpus, _counted(example_layouts())) if c]
+
+    def rate(what: str, side: bool) -> float:
+        return sum((c[what, side] + 0.5) / (c["nodes", side] + 1) for c in sources) / len(sources)
+
+    def share(parent: str, child: str) -> float:
+        what = f"{parent} > {child}"
+        text, frame = (sum(c[what, side] / (c["nodes", True] + c["nodes", False]) for c in sources) for side in (True, False))
+        return (text + 1e-5) / (text + frame + 2e-5)
+
+    known = {what for c in sources for what, _ in c}
+    # What is observed of one node is not independent, so each observation counts half.
+    evidence = {what: log(rate(what, True) / rate(what, False)) / 2 for what in known if " > " not in what and what != "nodes"}
+    children = {what.partition(" > ")[2] for what in known if " > " in what}
+    return TreeModel(evidence, {child: (share("frame", child), share("text", child)) for child in children})
 
 
 def extract(
