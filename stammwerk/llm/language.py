@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.llm.text_bytes import doubled_grams, flat_text, joined, mixed, slices
+from stammwerk.llm.text_bytes import doubled_grams, flat_text, joined, mixed, slices, small_batches
 
 #: Buckets for hashed grams. With L languages the model has L times as many numbers.
 BUCKETS = 1 << 16
@@ -68,7 +68,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             langs = batch.column(1).to_numpy(zero_copy_only=False)
             starts, data = flat_text(_letters(batch.column(0)))
             for part in slices(starts, data, overlap=3):
@@ -111,7 +111,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, log_probs, log_priors = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             letters = _letters(batch.column(1))
             starts, data = flat_text(letters)
             sums, grams = np.zeros((batch.num_rows, len(languages))), np.zeros(batch.num_rows)

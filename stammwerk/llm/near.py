@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.llm.components import connected_components
-from stammwerk.llm.text_bytes import FACTORS, flat_text, joined, mixed, word_hashes
+from stammwerk.llm.text_bytes import FACTORS, flat_text, joined, mixed, small_batches, word_hashes
 from stammwerk.operators.graph import materialize
 
 #: Values retained of each set.
@@ -70,7 +70,7 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
     """``id, n_shingles, set_a, set_b`` (which tell equal sets) and ``sketch`` of each text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             values, begins = shingle_sets(batch.column(1), words)
             sizes = np.diff(begins)
             sums = []

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.llm.text_bytes import flat_text, word_hashes
+from stammwerk.llm.text_bytes import flat_text, small_batches, word_hashes
 
 #: Buckets for hashed words, and so the number of weights.
 BUCKETS = 1 << 18
@@ -95,7 +95,7 @@ def train(
     rated = rated.where("id is not null and grade >= 0").orderBy(F.xxhash64("id"), "id", "grade").limit(max_rated)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             buckets, begins = _word_buckets(batch.column(0))
             lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(buckets, pa.int32()))
             yield pa.RecordBatch.from_arrays([lists, batch.column(1)], names=["buckets", "grade"])
@@ -128,7 +128,7 @@ def grade(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             buckets, begins = _word_buckets(batch.column(1))
             tails = _tails(_sums(weights[buckets], begins), thresholds)
             tails[np.diff(begins) == 0, 1:] = 0

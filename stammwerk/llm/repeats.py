@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.llm.text_bytes import FACTORS, doubled_grams, flat_text, joined, mixed, slices
+from stammwerk.llm.text_bytes import FACTORS, doubled_grams, flat_text, joined, mixed, slices, small_batches
 from stammwerk.operators.graph import materialize
 
 #: Bytes of a string that counts as a repeat.
@@ -122,7 +122,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the text that the windows of partly shared suffixes cover."""
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         ids = batch.column(0)
         starts, data = flat_text(batch.column(1))
         marks = batch.column(2)
@@ -228,7 +228,7 @@ def removed_spans(length: int, kinds: np.ndarray, at: np.ndarray, n: np.ndarray)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         starts, data = flat_text(batch.column(1))
         marks = batch.column(2)
         offsets = marks.offsets.to_numpy()

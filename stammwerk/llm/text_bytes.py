@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes hashed at a time; arrays of eight bytes for each then stay in the cache.
 SLICE_BYTES = 1 << 16
+#: Bytes of text that a task works on at a time, apart from longer single texts.
+BATCH_BYTES = 1 << 21
 
 
 def _spread(start: int, count: int) -> np.ndarray:
@@ -68,6 +70,22 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_BYTES`` of text in ``column``, or of one row.
+
+    Spark cuts batches by rows, and arrays made of ten thousand long texts at once
+    would take many times the memory of a task.
+    """
+    for batch in batches:
+        starts, _ = flat_text(batch.column(column))
+        row = 0
+        while row < batch.num_rows:
+            last = int(np.searchsorted(starts, starts[row] + BATCH_BYTES, side="right")) - 1
+            last = min(max(last, row + 1), batch.num_rows)
+            yield batch.slice(row, last - row)
+            row = last
+
+
 class Slice(NamedTuple):
     """Whole rows ``first`` to ``last - 1``, or a part of one long row from byte ``skipped``."""
 
