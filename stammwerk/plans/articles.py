@@ -9,6 +9,9 @@ tenant 2 reuses tenant 1's article numbers.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,7 @@ from stammwerk.operators.enrich import (
     lookup_min,
 )
 from stammwerk.plans.sqltext import strip_sql
+from stammwerk.session import work_dir
 from stammwerk.sources.tables import SourceTables
 
 ARTICLE_KEY = ["Mandant", "Artikelnummer"]
@@ -185,8 +189,13 @@ def _enriched(t: SourceTables) -> DataFrame:
 
 
 def article_workbook(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The labelled article master: one row per article row, 29 report columns."""
-    return label_articles(_enriched(SourceTables(spark, source_dir)))
+    """Write the article review bundle to a new folder under the shared folder.
+
+    Returns its article master: one labelled row per article row, 29 columns.
+    """
+    out_dir = work_dir(spark, "reports/article_workbook")
+    write_article_workbook(spark, source_dir, out_dir, dt.datetime.now())
+    return spark.read.parquet(f"{out_dir}/article_master")
 
 
 def article_quality_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,17 +404,22 @@ def near_duplicate_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def latest_articles(articles: DataFrame) -> DataFrame:
-    """The latest version of each article key (see :func:`latest_version_order`)."""
-    return latest_version(articles, ARTICLE_KEY, latest_version_order())
+def latest_articles(articles: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest version of each article key (see :func:`latest_version_order`).
+
+    With ``columns`` only these are read, besides the key and what orders versions.
+    """
+    if columns is None:
+        return latest_version(articles, ARTICLE_KEY, latest_version_order())
+    wanted = list(dict.fromkeys([*ARTICLE_KEY, *columns]))
+    read = list(dict.fromkeys([*wanted, "GeaendertAm", "Timestamp"]))
+    return latest_version(articles.select(*read), ARTICLE_KEY, latest_version_order()).select(*wanted)
 
 
 def migration_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per article key: migrate or not, with the reasons and context counts."""
     t = SourceTables(spark, source_dir)
-    a = latest_articles(t.articles).select(
-        "Mandant", "Artikelnummer", "Bezeichnung1", "Artikelgruppe", "Aktiv", "IstEinmalartikel"
-    )
+    a = latest_articles(t.articles, ["Bezeichnung1", "Artikelgruppe", "Aktiv", "IstEinmalartikel"])
     a = attach_count(a, t.article_suppliers, ARTICLE_KEY, "AnzahlLieferanten")
     a = attach_exists(a, t.sales_prices, ARTICLE_KEY, "HatPreis")
     a = attach_exists(a, t.bom_lines, ARTICLE_KEY, "HatStueckliste", child_keys=["Mandant", "Stueckliste"])
@@ -424,6 +438,28 @@ def migration_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def migration_scope_overrides(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The migration flags after the reviewers' manual decisions, with both flags shown.
+
+    An entry decides when it reads ja or nein, whatever its case and blanks; of an
+    article's deciding entries the one with the greatest number applies. The
+    computed reasons stay as they are.
+    """
+    entries = SourceTables(spark, source_dir).read("migration_overrides")
+    decision = F.lower(ustrip("Entscheidung"))
+    entry = F.struct("ID", F.initcap(decision).alias("decision"), "Begruendung")
+    manual = entries.where(decision.isin("ja", "nein")).groupBy(*ARTICLE_KEY).agg(F.max(entry).alias("manual"))
+    scope = migration_scope(spark, source_dir).select(*ARTICLE_KEY, F.col("Migrieren").alias("computed"), "Grund")
+    return scope.join(manual, ARTICLE_KEY, "left").select(
+        *ARTICLE_KEY,
+        F.coalesce("manual.decision", "computed").alias("Migrieren"),
+        "computed",
+        "Grund",
+        F.col("manual").isNotNull().alias("overridden"),
+        "manual.Begruendung",
+    )
+
+
 def replacement_target_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replacement numbers that name no article of the same tenant."""
     a = SourceTables(spark, source_dir).articles

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stammwerk.functions.expressions import name_contains_any
+from stammwerk.session import work_dir
 from stammwerk.sources.catalog import base_partitions, database_tables, table_statistics
 from stammwerk.sources.tables import TENANT_DATABASE, SourceTables
 
@@ -52,9 +53,14 @@ def discovery_report(t: SourceTables, keywords=DISCOVERY_KEYWORDS, hints=HINTED_
 
 
 def discover_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The table inventory of every database, with statistic counts and relevance."""
-    t = SourceTables(spark, source_dir)
-    return inventory(t.src_tables, t.src_partitions)
+    """Write the schema report to a new folder under the shared folder.
+
+    Returns its inventory: the tables of every database, with statistic counts and
+    relevance.
+    """
+    out_dir = work_dir(spark, "reports/source_schema")
+    write_discovery_report(spark, source_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/inventory")
 
 
 def write_discovery_report(spark: SparkSession, source_dir: str, out_dir: str) -> list[str]:
@@ -93,15 +99,16 @@ def size_plan(t: SourceTables, cap_mb: float = 1000) -> DataFrame:
 def size_capped_extract(spark: SparkSession, source_dir: str, cap_mb: float = 1000) -> DataFrame:
     """Copy every tenant-database table of at most ``cap_mb`` MB, largest first.
 
-    The copy goes to a new folder under the shared folder; see
-    :func:`stammwerk.plans.snapshot.copy_size_capped` for the copy report.
+    The copy goes to a new folder under the shared folder, with the report of
+    skipped and failed tables beside it in ``_report``.
     Returns one row per table with its size and whether it was copied.
     """
     from stammwerk.plans.snapshot import copy_size_capped
 
     t = SourceTables(spark, source_dir)
     plan = size_plan(t, cap_mb)
-    copy_size_capped(spark, t, plan)
+    out_dir = work_dir(spark, "extracts")
+    copy_size_capped(spark, t, plan, out_dir).coalesce(1).write.parquet(f"{out_dir}/_report")
     return plan.select("schema_name", "table_name", "size_mb", "copied")
 
 

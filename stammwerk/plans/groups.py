@@ -97,14 +97,14 @@ def _tokens(df: DataFrame) -> DataFrame:
     words = df.select(
         *ARTICLE_KEY,
         F.explode(F.split(F.lower(F.coalesce(F.col("Bezeichnung1"), F.lit(""))), r"[^\p{L}\p{N}]+")).alias("token"),
-    ).where(F.length("token") >= 2)
+    ).where(F.length("token") >= 1)
     maker = df.select(
         *ARTICLE_KEY, F.concat(F.lit("maker:"), F.lower(F.trim(F.col("Hersteller")))).alias("token")
     ).where(F.col("Hersteller").isNotNull() & (F.trim(F.col("Hersteller")) != ""))
     return words.unionByName(maker).distinct()
 
 
-def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame | None = None, top_prior: int = 3) -> DataFrame:
+def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame | None = None) -> DataFrame:
     """Suggest a group for each target article with a naive Bayes model.
 
     ``train`` has ``Mandant, Artikelnummer, Bezeichnung1, Hersteller, group``;
@@ -112,10 +112,10 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
     ``Mandant, group, name`` and adds each group's own name words as evidence.
     Per tenant, the score of group g for an article with token set A is
     log P(g) + sum over A of log((n(t, g) + 1) / (T(g) + V)), with n the token
-    counts of g, T their sum and V the tenant's vocabulary. Candidates are the
-    groups sharing a token with the article plus the tenant's ``top_prior``
-    most frequent groups, so an article is scored against a bounded number of
-    groups and never compared with other articles.
+    counts of g, T their sum and V the tenant's vocabulary. All groups compete: those
+    sharing a token with the article are scored one by one, and of the others only
+    the best can win. It depends on nothing but the tenant and the number of tokens,
+    so it is worked out once for each. ``matched_tokens`` is 0 where it wins.
     """
     tt = join_on(_tokens(train), train.select(*ARTICLE_KEY, "group"), ARTICLE_KEY, "inner").select(
         "Mandant", "group", "token"
@@ -124,7 +124,7 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
         words = group_names.select(
             "Mandant", "group",
             F.explode(F.split(F.lower(F.coalesce(F.col("name"), F.lit(""))), r"[^\p{L}\p{N}]+")).alias("token"),
-        ).where(F.length("token") >= 2)
+        ).where(F.length("token") >= 1)
         tt = tt.unionByName(words.join(train.select("Mandant", "group").distinct(), ["Mandant", "group"], "left_semi"))
     n_tg = tt.groupBy("Mandant", "group", "token").agg(F.count(F.lit(1)).alias("n_tg"))
     per_group = tt.groupBy("Mandant", "group").agg(F.count(F.lit(1)).alias("T_g"))
@@ -150,12 +150,14 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
         .groupBy(*ARTICLE_KEY, "group")
         .agg(F.sum(F.log(F.col("n_tg") + 1)).alias("evidence"), F.count(F.lit(1)).alias("matched"))
     )
-    ranked = model.groupBy("Mandant").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("N_g")).alias("k"), F.col("group").alias("g")))), 1, top_prior).alias("_top")
+    # A group that shares a token scores higher than without it, so the best group by
+    # the number of tokens alone stands for all groups that share none.
+    plain = F.struct((F.col("prior") - F.col("n_tokens") * F.col("denom")).alias("score"), "group")
+    best_plain = (
+        size.select("Mandant", "n_tokens").distinct().join(model, "Mandant").groupBy("Mandant", "n_tokens").agg(F.max(plain).alias("_p"))
     )
-    frequent = ranked.select("Mandant", F.explode("_top.g").alias("group"))
-    fallback = size.select(*ARTICLE_KEY).join(frequent, "Mandant").select(
-        *ARTICLE_KEY, "group", F.lit(0.0).alias("evidence"), F.lit(0).cast("bigint").alias("matched")
+    fallback = size.join(best_plain, ["Mandant", "n_tokens"]).select(
+        *ARTICLE_KEY, F.col("_p.group").alias("group"), F.lit(0.0).alias("evidence"), F.lit(0).cast("bigint").alias("matched")
     )
     cands = hits.unionByName(fallback).groupBy(*ARTICLE_KEY, "group").agg(
         F.max("evidence").alias("evidence"), F.max("matched").alias("matched")
@@ -176,64 +178,25 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
     )
 
 
-def majority_groups(train: DataFrame) -> DataFrame:
-    """The most frequent group of each tenant (ties to the smaller code)."""
-    counts = train.groupBy("Mandant", "group").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("Mandant").agg(F.min(F.struct((-F.col("n")).alias("n"), F.col("group"))).alias("_m")).select(
-        "Mandant", F.col("_m.group").alias("group")
-    )
-
-
-def suggest_validated(train: DataFrame, targets: DataFrame, group_names: DataFrame | None = None) -> DataFrame:
-    """Word-model suggestions where they validate better than the tenant's majority group.
-
-    A fifth of the training rows (by key hash) is held out; per tenant the
-    word model trained on the rest is compared with the majority group on
-    that slice. Tenants where the words do not help get the majority group
-    (with ``matched_tokens`` 0), which is the better guess when names carry no
-    group signal.
-    """
-    held = F.abs(F.xxhash64("Mandant", "Artikelnummer")) % 5 == 0
-    fit, check = train.where(~held), train.where(held)
-    trial = suggest_groups(fit, check.drop("group"), group_names).join(check.select(*ARTICLE_KEY, "group"), ARTICLE_KEY)
-    word_hits = trial.groupBy("Mandant").agg(F.count_if(F.col("suggested_group") == F.col("group")).alias("w"))
-    prior_hits = (
-        check.join(majority_groups(fit).withColumnRenamed("group", "_maj"), "Mandant")
-        .groupBy("Mandant")
-        .agg(F.count_if(F.col("group") == F.col("_maj")).alias("p"))
-    )
-    use_words = word_hits.join(prior_hits, "Mandant").where(F.col("w") > F.col("p")).select("Mandant")
-    words = suggest_groups(train, targets, group_names).join(use_words, "Mandant", "left_semi")
-    prior = (
-        targets.select(*ARTICLE_KEY)
-        .join(use_words, "Mandant", "left_anti")
-        .join(majority_groups(train), "Mandant")
-        .select(*ARTICLE_KEY, F.col("group").alias("suggested_group"), F.lit(None).cast("double").alias("score"),
-                F.lit(0).cast("bigint").alias("matched_tokens"))
-    )
-    return words.unionByName(prior)
-
-
 def group_suggestion_for_ungrouped(spark: SparkSession, source_dir: str) -> DataFrame:
     """A product-group suggestion for each article key without a named group.
 
     Learned from the latest versions of articles whose code names a group row
-    with a name. Articles sharing no word or maker with any grouped article
-    get no suggestion (NULL).
+    with a name. Each suggestion comes with its score; one with no matched token
+    rests on the sizes of the groups only.
     """
     t = SourceTables(spark, source_dir)
-    latest = latest_articles(t.articles).select(
-        *ARTICLE_KEY, "Bezeichnung1", "Hersteller", "Artikelgruppe"
-    )
+    latest = latest_articles(t.articles, ["Bezeichnung1", "Hersteller", "Artikelgruppe"])
     named = lookup_min(
         latest, t.article_groups, ["Mandant", "Artikelgruppe"], {"Bezeichnung": "Warengruppe"}, null_safe=True
     )
-    train = named.where(F.col("Warengruppe").isNotNull()).withColumnRenamed("Artikelgruppe", "group")
-    targets = named.where(F.col("Warengruppe").isNull())
+    grouped = F.col("Warengruppe").isNotNull() & F.col("Artikelgruppe").isNotNull()
+    train = named.where(grouped).withColumnRenamed("Artikelgruppe", "group")
+    targets = named.where(~grouped)
     names_in = t.article_groups.groupBy("Mandant", F.col("Artikelgruppe").alias("group")).agg(
         F.min("Bezeichnung").alias("name")
     )
-    suggestions = suggest_validated(train, targets, names_in)
+    suggestions = suggest_groups(train, targets, names_in)
     names = t.article_groups.groupBy("Mandant", F.col("Artikelgruppe").alias("suggested_group")).agg(
         F.min("Bezeichnung").alias("suggested_name")
     )

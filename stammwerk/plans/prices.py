@@ -23,7 +23,8 @@ def prices_in_force(prices: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
     0), then the latest start, then the greatest ID; chosen by one
     ``max(struct)`` aggregation.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    # As text, since a datetime literal would be read in the process's time zone.
+    ts = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     valid = prices.where(
         (F.col("GueltigAb") <= ts)
         & (F.col("GueltigBis").isNull() | (ts < F.col("GueltigBis")))
@@ -63,15 +64,16 @@ def sales_price_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
         "ID", "Mandant", "Artikelnummer", "Preisliste", "AbMenge", "GueltigAb", "GueltigBis", "Einzelpreis"
     )
     a, b = p.alias("a"), p.alias("b")
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
     cond = (
         (F.col("a.Mandant") == F.col("b.Mandant"))
         & (F.col("a.Artikelnummer") == F.col("b.Artikelnummer"))
         & (F.col("a.Preisliste") == F.col("b.Preisliste"))
         & F.col("a.AbMenge").eqNullSafe(F.col("b.AbMenge"))
+        & F.col("a.GueltigAb").isNotNull()
+        & F.col("b.GueltigAb").isNotNull()
         & (F.col("a.ID") < F.col("b.ID"))
-        & (F.col("a.GueltigAb") < F.coalesce(F.col("b.GueltigBis"), far))
-        & (F.col("b.GueltigAb") < F.coalesce(F.col("a.GueltigBis"), far))
+        & (F.col("b.GueltigBis").isNull() | (F.col("a.GueltigAb") < F.col("b.GueltigBis")))
+        & (F.col("a.GueltigBis").isNull() | (F.col("b.GueltigAb") < F.col("a.GueltigBis")))
     )
     return a.join(b, cond, "inner").select(
         F.col("a.ID").alias("id_a"),

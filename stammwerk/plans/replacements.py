@@ -17,7 +17,7 @@ def resolve_replacements(articles: DataFrame) -> DataFrame:
     replacement ('resolved'), at a number that is no article ('missing'), or
     when a number would repeat ('cycle'; a self-replacement is one).
     """
-    latest = latest_articles(articles).select(
+    latest = latest_articles(articles, ["Ersatzartikelnummer"]).select(
         "Mandant", F.col("Artikelnummer").alias("id"), F.col("Ersatzartikelnummer").alias("next")
     )
     starts = latest.where(F.col("next").isNotNull()).select("Mandant", "id")

@@ -99,6 +99,12 @@ def choose_tables(
     return kept.unionByName(forced).distinct()
 
 
+def select_tables_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every table of the tenant database."""
+    t = SourceTables(spark, source_dir)
+    return choose_tables(database_tables(t.src_tables, TENANT_DATABASE), t.src_foreign_keys, "all")
+
+
 def select_tables_khk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tenant-database tables whose name contains ``khk``, any case."""
     t = SourceTables(spark, source_dir)

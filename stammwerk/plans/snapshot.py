@@ -38,7 +38,14 @@ from stammwerk.plans.selection import choose_tables, relationships
 from stammwerk.session import work_dir
 from stammwerk.sources.catalog import database_tables, declared_edges, table_statistics
 from stammwerk.sources.commits import read_records, write_record
-from stammwerk.sources.tables import BUSINESS_SCHEMA, SOURCE_NAMES, TENANT_DATABASE, SourceTables
+from stammwerk.sources.tables import (
+    BUSINESS_SCHEMA,
+    BUSINESS_TABLES,
+    CATALOG_TABLES,
+    SOURCE_NAMES,
+    TENANT_DATABASE,
+    SourceTables,
+)
 
 # Source types whose values are not copied: binary, row versions, spatial and tree types.
 BLANKED_TYPES = {"image", "binary", "varbinary", "timestamp", "rowversion", "geography", "geometry", "hierarchyid"}
@@ -48,7 +55,7 @@ TEXT_TYPES = {"text", "ntext", "xml", "sql_variant"}
 TABLE_RECORD = (
     "schema_name string, table_name string, data_path string, rows bigint, fingerprint string, committed_at string"
 )
-RUN_RECORD = "run_id string, manifest string, committed_at string"
+RUN_RECORD = "run_id string, manifest string, committed_at string, source_state string"
 
 
 class CopyFailed(RuntimeError):
@@ -134,16 +141,32 @@ class ExportResult:
     relationships: DataFrame
     failures: list[tuple[str, str, str]] = field(default_factory=list)
     reused: list[str] = field(default_factory=list)
+    source_state: str | None = None
 
     def copied(self) -> DataFrame:
         return self.tables.select("schema_name", "table_name")
 
 
-def _fingerprint(df: DataFrame, layout, keys) -> str:
-    payload = json.dumps([sorted(df.inputFiles()), sorted(layout), list(keys)], default=str)
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, lengths and change times of all files below ``paths``.
+
+    Their content is not read, and only the digest leaves the cluster.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return ":".join(str(v) for v in files.agg(F.count(F.lit(1)), F.sum(mark)).first())
+
+
+def _fingerprint(state: str, layout, keys) -> str:
+    payload = json.dumps([state, sorted(layout), list(keys)], default=str)
     return hashlib.sha1(payload.encode()).hexdigest()
 
 
+def source_state(t: SourceTables) -> str:
+    """The state of all files that an export reads: the business tables and the catalog."""
+    return files_state(t.spark, [t.path(name) for name in (*BUSINESS_TABLES, *CATALOG_TABLES)])
+
+
 def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()
 
@@ -190,6 +213,7 @@ def export_snapshot_to(
     copies from earlier runs with the same fingerprint are reused.
     ``on_table_done`` is called after each table (copied, reused or failed).
     """
+    state = source_state(t)  # taken first, so that a change during the export is noticed later
     tables = database_tables(t.src_tables, TENANT_DATABASE)
     chosen = materialize(choose_tables(tables, t.src_foreign_keys, mode))
     rel = materialize(relationships(tables, chosen, t.src_columns, t.src_foreign_keys, infer))
@@ -221,7 +245,7 @@ def export_snapshot_to(
             cleaned = clean_projection(source_dataset(t, schema, table), layout)
             order = {n: i for i, n, _ in layout}
             keys = sorted(key_cols.get((schema, table), set()) & set(order), key=order.get)
-            fp = _fingerprint(cleaned, layout, keys)
+            fp = _fingerprint(files_state(spark, [t.path(SOURCE_NAMES[table])]), layout, keys)
             prior = done.get((schema, table, fp))
             if prior is not None:
                 copied.append((schema, table, prior.rows, prior.data_path))
@@ -230,7 +254,7 @@ def export_snapshot_to(
                 path, rows = _copy_one(spark, cleaned, root, schema, table, keys, fp)
                 copied.append((schema, table, rows, path))
         except Exception as exc:  # a failed table is listed; the others continue
-            failures.append((schema, table, f"{type(exc).__name__}: {exc}"[:500]))
+            failures.append((schema, table, f"{type(exc).__name__}: {exc}"))
         if on_table_done is not None:
             on_table_done(schema, table)
 
@@ -252,7 +276,7 @@ def export_snapshot_to(
     rel.write.mode("errorifexists").parquet(f"{manifest}/_relationships")
     write_record(
         spark, f"{root}/commits/runs/{run_id}",
-        {"run_id": run_id, "manifest": manifest, "committed_at": _now()}, RUN_RECORD,
+        {"run_id": run_id, "manifest": manifest, "committed_at": _now(), "source_state": state}, RUN_RECORD,
     )
     return open_snapshot(spark, root, failures=failures, reused=reused)
 
@@ -274,6 +298,7 @@ def open_snapshot(spark: SparkSession, root: str, failures=None, reused=None) ->
         relationships=spark.read.parquet(f"{m}/_relationships"),
         failures=list(failures),
         reused=list(reused or []),
+        source_state=last.source_state,
     )
 
 
@@ -296,11 +321,13 @@ def run_export(spark: SparkSession, source_dir: str) -> ExportResult:
 
 
 def current_export(spark: SparkSession, source_dir: str) -> ExportResult:
-    """The source's current snapshot; exports first when there is none yet."""
+    """The source's current snapshot; exports first if there is none or the source has changed."""
     try:
-        return open_snapshot(spark, snapshot_root(spark, source_dir))
+        last = open_snapshot(spark, snapshot_root(spark, source_dir))
     except FileNotFoundError:
         return run_export(spark, source_dir)
+    unchanged = last.source_state == source_state(SourceTables(spark, source_dir))
+    return last if unchanged else run_export(spark, source_dir)
 
 
 def export_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,19 +465,23 @@ def orphan_counts(spark: SparkSession, result: ExportResult, rows_spec: list[tup
     )
 
 
-def foreign_key_checks(spark: SparkSession, t: SourceTables, result: ExportResult) -> DataFrame:
-    """Composite constraints with both ends copied, and the rows breaking each."""
+def kept_constraints(t: SourceTables, result: ExportResult) -> DataFrame:
+    """The declared composite constraints whose tables were both copied."""
     tables = database_tables(t.src_tables, TENANT_DATABASE)
     cons = composite_constraints(t.src_foreign_keys, tables)
     copied = result.copied()
-    kept = cons.join(
+    return cons.join(
         copied.select(F.col("schema_name").alias("parent_schema"), F.col("table_name").alias("parent_table")),
         ["parent_schema", "parent_table"], "left_semi",
     ).join(
         copied.select(F.col("schema_name").alias("ref_schema"), F.col("table_name").alias("ref_table")),
         ["ref_schema", "ref_table"], "left_semi",
     )
-    kept = materialize(kept)
+
+
+def foreign_key_checks(spark: SparkSession, t: SourceTables, result: ExportResult) -> DataFrame:
+    """Composite constraints with both ends copied, and the rows breaking each."""
+    kept = materialize(kept_constraints(t, result))
     spec = [
         (r.fk_name, r.parent_schema, r.parent_table, list(r.parent_columns), r.ref_schema, r.ref_table,
          list(r.ref_columns))
@@ -464,12 +495,16 @@ def foreign_key_checks(spark: SparkSession, t: SourceTables, result: ExportResul
     )
 
 
-def constraint_summary(checks: DataFrame) -> DataFrame:
-    """Kept constraints, referencing tables, referenced tables and column pairs."""
-    return checks.agg(
+def foreign_key_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of totals over the constraints that :func:`attach_foreign_keys` keeps.
+
+    Tables of one name in two schemas count apart.
+    """
+    kept = kept_constraints(SourceTables(spark, source_dir), current_export(spark, source_dir))
+    return kept.agg(
         F.count(F.lit(1)).alias("constraints"),
-        F.count_distinct("parent_table").alias("parent_tables"),
-        F.count_distinct("ref_table").alias("ref_tables"),
+        F.count_distinct("parent_schema", "parent_table").alias("referencing_tables"),
+        F.count_distinct("ref_schema", "ref_table").alias("referenced_tables"),
         F.coalesce(F.sum(F.size("parent_columns")), F.lit(0)).cast("bigint").alias("column_pairs"),
     )
 
@@ -531,7 +566,7 @@ def copy_size_capped(spark: SparkSession, t: SourceTables, plan: DataFrame, out_
             df.write.mode("errorifexists").parquet(f"{out_dir}/{r.schema_name}.{r.table_name}")
             report.append((r.schema_name, r.table_name, r.size_mb, "copied", ""))
         except Exception as exc:  # reported, the rest continue
-            report.append((r.schema_name, r.table_name, r.size_mb, "failed", f"{type(exc).__name__}: {exc}"[:300]))
+            report.append((r.schema_name, r.table_name, r.size_mb, "failed", f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(
         report, "schema_name string, table_name string, size_mb decimal(12,1), status string, detail string"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stammwerk.operators.enrich import join_on
 from stammwerk.plans.articles import ARTICLE_KEY, latest_articles
+from stammwerk.session import work_dir
 from stammwerk.sources.tables import SourceTables
 
 SUPPLIER_COLUMNS = [
@@ -171,9 +172,13 @@ def split_supplier_rows(suppliers: DataFrame, articles: DataFrame) -> tuple[Data
 
 
 def quarantine_supplier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The supplier rows that fail validation, each with its reason."""
-    t = SourceTables(spark, source_dir)
-    return split_supplier_rows(t.article_suppliers, t.articles)[1]
+    """Write accepted and quarantined supplier rows apart; returns the latter with their reason.
+
+    Both go to a new folder under the shared folder.
+    """
+    out_dir = work_dir(spark, "validated/article_suppliers")
+    write_validated_suppliers(spark, source_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/quarantined")
 
 
 def write_validated_suppliers(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, int]:
@@ -216,7 +221,7 @@ def supplier_report(spark: SparkSession, source_dir: str) -> DataFrame:
     supplier, NULLs last.
     """
     t = SourceTables(spark, source_dir)
-    names = latest_articles(t.articles).select(*ARTICLE_KEY, F.col("Bezeichnung1").alias("Artikel-Bezeichnung"))
+    names = latest_articles(t.articles, ["Bezeichnung1"]).withColumnRenamed("Bezeichnung1", "Artikel-Bezeichnung")
     s = t.article_suppliers.select(
         "Artikelnummer", "Mandant", "Lieferant",
         F.col("Bestellnummer").alias("Lieferanten-Bestellnr"),

@@ -14,8 +14,8 @@ def write_bundle(reports: dict[str, DataFrame], out_dir: str, fmt: str = "parque
     """Write each named report to ``out_dir/<name>``; returns the written paths.
 
     The target folders must not exist: a bundle is written into a new folder.
-    CSV keeps empty strings and leading blanks, which the default CSV options
-    would lose.
+    CSV writes an empty string as ``""`` and NULL as nothing, and keeps blanks at
+    either end.
     """
     paths = []
     for name, df in reports.items():
@@ -24,7 +24,6 @@ def write_bundle(reports: dict[str, DataFrame], out_dir: str, fmt: str = "parque
         if fmt == "csv":
             w = (
                 w.option("header", True)
-                .option("emptyValue", "")
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
             )

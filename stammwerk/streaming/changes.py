@@ -31,8 +31,9 @@ def _job_root(spark: SparkSession, purpose: str, source_dir: str) -> str:
 
 def _stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(path).schema
-    # A glob lets the file source watch a single file as well as a folder.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path + "*")
+    # A pattern lets the file source watch a single file as well as a folder; this one fits the exact name only.
+    exact = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(exact)
 
 
 def run_article_changes(spark: SparkSession, source_path: str, root: str, files_per_batch: int = 1) -> DataFrame:

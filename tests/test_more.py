@@ -1,28 +1,49 @@
 """Jobs without reference SQL: suggestions, near duplicates, profiles, plans."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from stammwerk.plans import articles, groups, profiling, suppliers
 from stammwerk.sources.tables import SourceTables
 
 
-def _held_out(spark, data, names=None):
+def _held_out(spark, data):
     held = F.abs(F.xxhash64("Artikelnummer")) % 5 == 0
     train, test = data.where(~held), data.where(held)
-    pred = groups.suggest_validated(train, test.drop("group"), names).join(test, ["Mandant", "Artikelnummer"])
+    pred = groups.suggest_groups(train, test.drop("group")).join(test, ["Mandant", "Artikelnummer"])
     hits = pred.where(F.col("suggested_group") == F.col("group")).count()
-    maj = groups.majority_groups(train).withColumnRenamed("group", "_m")
-    majority = test.join(maj, "Mandant").where(F.col("group") == F.col("_m")).count()
-    return hits, majority, test.count()
-
-
-def test_group_suggestion_no_worse_than_majority_on_held_out_articles(spark, sf_mid):
-    t = SourceTables(spark, sf_mid)
-    latest = articles.latest_articles(t.articles).where(F.col("Artikelgruppe").isNotNull())
-    data = latest.select("Mandant", "Artikelnummer", "Bezeichnung1", "Hersteller", F.col("Artikelgruppe").alias("group"))
-    names = t.article_groups.groupBy("Mandant", F.col("Artikelgruppe").alias("group")).agg(F.min("Bezeichnung").alias("name"))
-    hits, majority, n = _held_out(spark, data, names)
-    assert hits >= majority and n > 0
+    largest = train.groupBy("group").count().orderBy(F.desc("count"), "group").first()["group"]
+    return hits, test.where(F.col("group") == largest).count(), test.count()
+
+
+def _best_group(train, name):
+    """The naive Bayes choice over all groups, worked out one by one."""
+    words = {g: [w for _, n, h in train if h == g for w in set(n.split())] for g in {g for *_, g in train}}
+    vocabulary = len({w for ws in words.values() for w in ws})
+    scores = []
+    for group, own in words.items():
+        score = math.log(sum(g == group for *_, g in train) / len(train))
+        score += sum(math.log((own.count(w) + 1) / (len(own) + vocabulary)) for w in set(name.split()))
+        scores.append((score, group))
+    return max(scores)
+
+
+def test_every_group_can_be_suggested(spark):
+    # Made-up articles: the groups of long names are the largest, so that short ones win without a shared word.
+    train = [(f"L{g}{i}", f"w{i} x{i} y{i} z{i} v{i} u{i} t{i}", f"large{g}") for g in range(4) for i in range(9)]
+    train += [(f"S{i}", "k", "small") for i in range(8)]
+    targets = [("T1", "unknown words only here"), ("T2", "k"), ("T3", "w1 x1 other"), ("T4", "q")]
+    schema = "Mandant smallint, Artikelnummer string, Bezeichnung1 string, Hersteller string"
+    rows = groups.suggest_groups(
+        spark.createDataFrame([(1, k, n, None, g) for k, n, g in train], schema + ", group string"),
+        spark.createDataFrame([(1, k, n, None) for k, n in targets], schema),
+    ).collect()
+    found = {r.Artikelnummer: r for r in rows}
+    for key, name in targets:
+        score, group = _best_group(train, name)
+        assert abs(found[key].score - score) < 1e-9 and found[key].suggested_group == group
+    assert found["T1"].suggested_group == "small" and found["T1"].matched_tokens == 0
 
 
 def test_group_suggestion_learns_name_signal(spark):
