@@ -92,7 +92,7 @@ def test_the_longest_rule_decides(spark):
     pages = [
         ("http://A.Example.org/es/5?x=/en/1", None), ("https://example.org/en/17#a", None), ("http://example.org/en/2", None),
         ("http://x.com/de/1", None), ("http://xcom/de/1", None), ("http://x.com", None), ("no url", None), (None, None), ("http://org/?q", ""),
-    ]
+    ]
     assert judged(spark, pages, queries.URL_RULES) == [
         ("a.example.org", "/es/5", "example.org/es/", "block"),
         ("example.org", "/en/17", "example.org/en/1", "block"),
@@ -112,7 +112,7 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     pages = [
         ("http://mirror.net/1", canonical), ("https://www.mirror.net/1/?utm_source=a#b", None), ("http://third.net/0", refresh),
         ("http://good.net/1", canonical.replace("/1", "/9")), ("http://other.net/9", canonical.replace("/1", "/9")),
-    ]
+    ]
     rules = [("block", "bad.net", "/"), ("allow", "good.net", "/")]
     redirects = spark.createDataFrame([("http://third.net/2", "http://mirror.net/1")], "url string, target string")
     assert [v for *_, v in judged(spark, pages, rules, redirects)] == ["block", "block", "block", "allow", "allow"]
