@@ -245,17 +245,19 @@ def _counted(pages: Iterable[str]) -> Counter:
 def train(pages: DataFrame, html_col: str = "html", max_labelled: int = MAX_LABELLED) -> TreeModel:
     """Learn from pages whose markup tells their main text, and from the example layouts.
 
-    At most ``max_labelled`` pages are read, spread evenly by a hash of their markup.
-    Without any labelled page the model knows the example layouts only.
+    At most ``max_labelled`` different pages are used, spread evenly by a hash of their
+    markup. Without any labelled page the model knows the example layouts only.
     """
-    chosen = pages.select(F.col(html_col).alias("page")).where("page is not null")
-    chosen = chosen.withColumn("order", F.xxhash64("page")).orderBy("order").limit(max_labelled).select("page")
+    known = pages.select(F.col(html_col).alias("page"), F.xxhash64(html_col).alias("order")).where("page is not null")
+    # Only hashes are sorted; the pages stay where they are until the last one chosen is known.
+    last = known.select("order").distinct().orderBy("order").limit(max_labelled).agg(F.max("order")).first()[0]
+    chosen = known.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).select("page")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = _counted(page for batch in batches for page in batch["page"])
         yield pd.DataFrame([(what, bool(side), n) for (what, side), n in seen.items()], columns=["what", "is_text", "n"])
 
-    counts = chosen.repartition("page").mapInPandas(count, "what string, is_text boolean, n long")
+    counts = chosen.mapInPandas(count, "what string, is_text boolean, n long")
     rows = counts.groupBy("what", "is_text").agg(F.sum("n").alias("n")).collect()
     corpus = Counter({(row["what"], row["is_text"]): row["n"] for row in rows})
     sources = [c for c in (corpus, _counted(example_layouts())) if c]

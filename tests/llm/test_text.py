@@ -176,6 +176,8 @@ def test_text_of_pages_with_all_kinds_of_frames(spark, sf_mid):
     frame = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p")], "page_id long, url string, html string")
     rows = {r.page_id: r.text for r in html_text.extract(frame, model).collect()}
     assert rows[1] == wanted and rows[2] == rows[3] == ""
+    untrained = html_text.train(frame.limit(0))
+    assert html_text.extract(frame.limit(0), untrained).count() == 0 and html_text.main_text(page, untrained)
 
 
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no tokenizer files")
