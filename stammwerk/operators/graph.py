@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from stammwerk.session import shared_dir
 
 DEFAULT_MAX_ROUNDS = 10_000
+#: Rounds whose results stay in tables of their own before they are written as one.
+FOLD = 16
 
 
 class RoundLimitExceeded(RuntimeError):
@@ -110,6 +113,36 @@ def bfs_depth(
     raise RoundLimitExceeded(f"reach did not settle in {max_rounds} rounds")
 
 
+def shortest_reach(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
+    """Every pair of nodes that one or more edges connect, with their least number.
+
+    Returns ``part..., start, node, depth``. A node on a cycle reaches itself. Each
+    round extends only the pairs found in the round before. Earlier pairs are read
+    again to leave out known ones, but written anew only once in ``FOLD`` rounds.
+    """
+    p = list(part)
+    r = Rounds()
+    adj, _ = r.keep(edges.select(*p, "src", "dst").dropna().distinct())
+    pairs = [*p, "start", "node"]
+    step = adj.select(*p, F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("depth"))
+    found, known = [step], step
+    while True:
+        further = (
+            step.withColumnRenamed("node", "src")
+            .join(adj, on=_keys(p, "src"))
+            .select(*p, "start", F.col("dst").alias("node"), F.col("depth") + 1)
+            .toDF(*pairs, "depth")
+            .distinct()
+        )
+        step, n = r.keep(further.join(known, on=pairs, how="left_anti"))
+        if n == 0:
+            return known
+        found.append(step)
+        if len(found) == FOLD:
+            found = [r.finish(known.unionByName(step))]
+        known = reduce(DataFrame.unionByName, found)
+
+
 def _min_label_rounds(
     r: "Rounds", adj: DataFrame, labels: DataFrame, p: list[str], col: str, max_rounds: int
 ) -> DataFrame:

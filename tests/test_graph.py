@@ -96,3 +96,18 @@ def test_pointer_walk_statuses(spark):
     assert got["A"] == ("end", "C", ["A", "B", "C"])
     assert got["D"] == ("missing", "X", ["D"])
     assert got["E"][0] == "cycle" and got["F"][0] == "cycle"
+
+
+def test_shortest_reach_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FOLD", 3)
+    pairs = [*_random_graph(5, n=14, m=20), ("n01", "x"), ("x", "x"), ("a", "b"), ("b", "c"), ("c", "d"), ("d", "e"), ("a", "b"), ("e", None)]
+    got = sorted((r.start, r.node, r.depth) for r in graph.shortest_reach(_edges(spark, pairs), ["part"]).collect())
+    want = []
+    for start in {a for a, _ in pairs}:
+        depth, front, seen = 1, {b for a, b in pairs if a == start and b}, set()
+        while front:
+            want += [(start, node, depth) for node in front]
+            seen |= front
+            front = {b for a, b in pairs if a in front and b} - seen
+            depth += 1
+    assert got == sorted(want)
