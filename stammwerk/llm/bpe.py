@@ -22,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stammwerk.llm.text_bytes import bound_batches
+
 #: Characters of a text that one task splits, and of the next chunk that it also reads.
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
@@ -97,6 +99,7 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str, id_col: str = "doc_id",
     null or empty text has no tokens. ``ranks`` is the content of a rank file
     (``base64 rank`` lines) and ``pattern`` the split pattern that belongs to it.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

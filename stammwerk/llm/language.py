@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.llm.text_bytes import doubled_grams, flat_text, joined, mixed, slices, small_batches
+from stammwerk.llm.text_bytes import bound_batches, doubled_grams, flat_text, joined, mixed, slices, small_batches
 
 #: Buckets for hashed grams. With L languages the model has L times as many numbers.
 BUCKETS = 1 << 16
@@ -85,6 +85,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
             columns = [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "bucket", "n"])
 
+    bound_batches(docs.sparkSession)
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     labelled = labelled.where("lang is not null and text is not null")
     counts = labelled.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
@@ -107,6 +108,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     grams overlap and are not independent. A text that is null, empty or has no
     letter is ``und`` with score 0.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

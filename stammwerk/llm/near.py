@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stammwerk.llm.components import connected_components
-from stammwerk.llm.text_bytes import FACTORS, flat_text, joined, mixed, small_batches, word_hashes
+from stammwerk.llm.text_bytes import FACTORS, bound_batches, flat_text, joined, mixed, small_batches, word_hashes
 from stammwerk.operators.graph import materialize
 
 #: Values retained of each set.
@@ -191,6 +191,7 @@ def near_duplicates(
     is its own). Documents that are null, empty or without a word have no shingle
     and are linked with nothing. Rows that repeat an id and text repeat the result.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sketches = materialize(_sketches(texts, words))
     same_set = ["n_shingles", "set_a", "set_b"]

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stammwerk.llm.text_bytes import FACTORS, doubled_grams, flat_text, joined, mixed, slices, small_batches
+from stammwerk.llm.text_bytes import FACTORS, bound_batches, doubled_grams, flat_text, joined, mixed, slices, small_batches
 from stammwerk.operators.graph import materialize
 
 #: Bytes of a string that counts as a repeat.
@@ -274,6 +274,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shorter than a window stay as they are. Rows that repeat an id must repeat its
     text; they count as one document and get the same result.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.where("id is not null")
     suffixes = texts.mapInArrow(_suffixes, "lead long, text long, id long, at long, n int")

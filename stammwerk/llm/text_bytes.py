@@ -14,11 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes hashed at a time; arrays of eight bytes for each then stay in the cache.
 SLICE_BYTES = 1 << 16
 #: Bytes of text that a task works on at a time, apart from longer single texts.
 BATCH_BYTES = 1 << 21
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _spread(start: int, count: int) -> np.ndarray:
@@ -70,14 +72,25 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python tasks in batches of ``BATCH_BYTES``.
+
+    By default only rows are counted, and ten thousand long texts can fill an executor
+    on either side. The session keeps this setting; one that it has already stays.
+    """
+    if spark.conf.get(_ARROW_BYTES, None) is None:
+        spark.conf.set(_ARROW_BYTES, str(BATCH_BYTES))
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``BATCH_BYTES`` of text in ``column``, or of one row.
 
-    Spark cuts batches by rows, and arrays made of ten thousand long texts at once
-    would take many times the memory of a task.
+    A session may have its own, larger limit for what Spark sends, and the arrays made
+    of a batch take many times its memory.
     """
     for batch in batches:
-        starts, _ = flat_text(batch.column(column))
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        starts = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
         row = 0
         while row < batch.num_rows:
             last = int(np.searchsorted(starts, starts[row] + BATCH_BYTES, side="right")) - 1
