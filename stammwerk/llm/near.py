@@ -7,9 +7,9 @@
    share most of their sketches, so they meet in the list of one of their rarest
    values; taking each sketch's rarest values first keeps common passages out of
    the lists. Classes that meet, directly or through others, form a family.
-3. Inside a family, cut into blocks of bounded size, sketch overlap and the union
-   of two sketches estimate each pair's similarity. Pairs that can reach the threshold
-   are confirmed on their full sets.
+3. Inside a family, cut into blocks of bounded size, two sketches estimate each
+   pair's similarity, as far up as both of them know all values. Pairs that can reach
+   the threshold are confirmed on their full sets.
 4. Confirmed links are joined to connected components.
 
 A family never meets in one task as a whole: each pair of its blocks is a group of
@@ -129,8 +129,12 @@ def linked_pairs(
     kept = np.minimum(sizes, SKETCH)
     stops = np.cumsum(kept)
     sketch = codes[np.arange(stops[-1]) + np.repeat(begins[:-1] - (stops - kept), kept)]
-    # Whole sets are compared exactly, so only true sketches need the slack.
-    slack = np.where(sizes > SKETCH, SLACK * math.sqrt(similarity * (1 - similarity) / SKETCH), 1e-9)
+    # A sketch knows its set up to the largest value retained, or all of it. Above that
+    # a value may be common although only one of the sketches has it.
+    whole, span = sizes <= SKETCH, len(values) + 1
+    known = np.where(whole, len(values), sketch[stops - 1])
+    rows = span * np.arange(len(ids))
+    placed = sketch + np.repeat(rows, kept)
     group = np.arange(len(ids))
     across = len(np.unique(blocks)) > 1
     links = []
@@ -142,8 +146,11 @@ def linked_pairs(
         retained[own[: kept[i]]] = False
         ends = stops[i + 1 :] - stops[i]
         overlap = running[ends] - running[ends - kept[i + 1 :]]
-        estimate = overlap / (kept[i] + kept[i + 1 :] - overlap)
-        possible = estimate >= similarity - np.maximum(slack[i], slack[i + 1 :])
+        union = np.searchsorted(own[: kept[i]], known[i + 1 :], "right") - overlap
+        union += np.searchsorted(placed, rows[i + 1 :] + known[i], "right") - (stops - kept)[i + 1 :]
+        # Whole sets are compared exactly, so only true sketches need the slack.
+        slack = np.where(whole[i] & whole[i + 1 :], 1e-9, SLACK * np.sqrt(similarity * (1 - similarity) / union))
+        possible = overlap / union >= similarity - slack
         possible &= np.minimum(sizes[i], sizes[i + 1 :]) >= similarity * np.maximum(sizes[i], sizes[i + 1 :]) - 1e-9
         if across:
             possible &= blocks[i + 1 :] != blocks[i]

@@ -120,6 +120,21 @@ def test_families_of_many_blocks_lose_no_link(spark, texts, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_groups(texts, 4, 0.8)
 
 
+def cut_and_extended(shingles, count):
+    """Texts of so many five-word shingles, each with a copy that lacks its last 15 to 20 %."""
+    rng = random.Random(shingles)
+    for k in range(count):
+        words = [str(rng.randrange(10**6)) for _ in range(shingles + 4)]
+        left = -(-shingles * (80 + k % 6) // 100)
+        yield from rng.sample([" ".join(words), " ".join(words[: left + 4])], 2)
+
+
+def test_cut_and_extended_copies_equal_brute_force(spark):
+    texts = list(cut_and_extended(500, 400))
+    rows = near.near_duplicates(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_groups(texts, 5, 0.8)
+
+
 @pytest.mark.parametrize("bucket_entries", [3, 100_000])
 def test_exact_copies_equal_brute_force(spark, texts, bucket_entries):
     rows = exact.exact_duplicates(documents(spark, texts), bucket_entries=bucket_entries).collect()
