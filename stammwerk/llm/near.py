@@ -92,15 +92,16 @@ def _families(classes: DataFrame, similarity: float) -> DataFrame:
 
     Returns ``id, family`` for every class that shares one. Of two sets with the
     wanted similarity, so many retained values are common that one of them is among
-    the rarest of either sketch: for sets no larger than a sketch certainly, for
-    others but for a chance of ``SLACK`` standard deviations.
+    the rarest of either sketch: certainly if all sets as similar as that fit into a
+    sketch, otherwise but for a chance of ``SLACK`` standard deviations.
     """
     values = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     held = F.least(F.col("n_shingles"), F.lit(SKETCH))
     exact = held - F.ceil(held * similarity) + 1
     likely = int(SKETCH * (1 - similarity) + SLACK * math.sqrt(SKETCH * similarity * (1 - similarity))) + 1
-    needed = F.when(F.col("n_shingles") <= SKETCH, exact).otherwise(F.lit(likely))
+    # A larger set may be similar to one whose sketch leaves out values that both have.
+    needed = F.when(F.col("n_shingles") <= SKETCH * similarity, exact).otherwise(F.lit(likely))
     # Values that no other class holds are the rarest, and are counted but not listed.
     ranked = (
         values.join(shared, "value")

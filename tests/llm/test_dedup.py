@@ -130,7 +130,8 @@ def cut_and_extended(shingles, count):
 
 
 def test_cut_and_extended_copies_equal_brute_force(spark):
-    texts = list(cut_and_extended(500, 400))
+    # Of the short texts one has a whole set for a sketch, and its copy has not.
+    texts = [*cut_and_extended(500, 400), *cut_and_extended(80, 60), *cut_and_extended(78, 60)]
     rows = near.near_duplicates(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_groups(texts, 5, 0.8)
 
