@@ -28,9 +28,17 @@ from pyspark.sql import functions as F
 #: Labelled pages that a model is trained on at most, chosen by a hash of their markup.
 MAX_LABELLED = 4_000
 
+#: Elements that start a block of their own. All others are part of the text around them.
+BLOCKS = frozenset(
+    "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tfoot tr td th caption "
+    "blockquote pre figure figcaption address details summary fieldset header footer nav aside form menu dialog button".split()
+)
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    # A head may lack its closing tag. If a block comes first, its elements are read one by one.
+    rf"|<head\b[^>]*>[^<]*(?:<(?!/head\b|(?:{'|'.join(sorted(BLOCKS))})\b)[^<]*)*</head\s*>"
+    r"|<title\b[^>]*>[^<]*(?:<(?![a-z/!])[^<]*)*"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -38,11 +46,6 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role|itemprop|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Elements that start a block of their own. All others are part of the text around them.
-BLOCKS = frozenset(
-    "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tfoot tr td th caption "
-    "blockquote pre figure figcaption address details summary fieldset header footer nav aside form menu dialog button".split()
-)
 #: Elements made for what surrounds a text.
 FRAME_TAGS = frozenset("header footer nav aside form menu dialog button fieldset".split())
 #: Words in class, id and role names that tell a frame or a main text.

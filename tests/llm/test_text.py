@@ -173,6 +173,9 @@ def test_text_of_pages_with_all_kinds_of_frames(spark, sf_mid):
       <aside><p>Read this as well.</p></aside><footer>(c)</footer></body></html>"""
     wanted = "Title & more\nFirst bold text goes on.\nSecond <one>.\nItem one\nItem two"
     assert html_text.main_text(page, model) == wanted
+    scripted = page.replace("</style>", "</style><script>write('<p>No text of the page.</p>')</script>")
+    for without in ("</head>", "</head><body>", "<head>"):
+        assert html_text.main_text(scripted.replace(without, ""), model) == wanted
     frame = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p")], "page_id long, url string, html string")
     rows = {r.page_id: r.text for r in html_text.extract(frame, model).collect()}
     assert rows[1] == wanted and rows[2] == rows[3] == ""
