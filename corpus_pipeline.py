@@ -24,11 +24,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents in no recognisable language, and name the language of the others.
 
     Rejected are texts without a letter. A missing label in ``lang`` is filled with the
-    predicted language; labels that exist stay.
+    predicted language, which is ``und`` if no document has a label; labels that exist stay.
     """
-    predicted = language.predict(docs, language.train(docs))
-    found = predicted.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    named = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(written, language.train(docs)).select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
+    named = written.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
     return named.select(docs.columns)
 
 

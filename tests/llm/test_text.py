@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stammwerk.llm import bpe, html_text, language, packing, quality, queries, urls, winnow
 
 ODD = [None, "", " ", "\n\n  \n", "word", "it's we'll 12345 x!?'s", "äöü 漢字かな 🙂🙂", "a\x00b\x1c c", "  lead", "trail  "]
@@ -59,6 +60,11 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Ein Satz.", None), (2, "12 + 3", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "Ein Satz.", "und")]
+
+
 def test_every_token_is_packed_once_and_none_overlap(spark):
     rng = random.Random(3)
     sizes = [rng.choice([1, 5, 60, 300, 511, 700, 1500, 4095, 4096, 4097, 9000, rng.randint(1, 5000)]) for _ in range(600)]
