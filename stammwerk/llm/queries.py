@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stammwerk.llm import bpe, exact, html_text, language, near, packing, quality, repeats, urls, winnow
+from stammwerk.llm import alignment, bpe, exact, html_text, language, near, packing, quality, repeats, urls, winnow
 from stammwerk.operators.graph import materialize
 
 #: The split pattern of the byte-level rank files.
@@ -32,6 +32,14 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def read_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
+    """The byte-level BPE tokenizer and the sentencepiece model in the tokenizer folder."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as first:
+        with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
+            return first.read(), second.read()
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -139,3 +147,18 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = _table(spark, sf_dir, "pages")
     texts = html_text.extract(pages, html_text.train(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(docs: DataFrame) -> DataFrame:
+    """Align two tokenizers on every text, with a digest of the groups, and score the links."""
+    first, second = read_tokenizers()
+    sizes = alignment.vocabulary_sizes(first, second)
+    aligned = alignment.align(docs, first, second)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = alignment.score(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), *sizes)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers on every document."""
+    return token_alignment(_table(spark, sf_dir, "documents"))
