@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stammwerk.llm import alignment, bpe, exact, html_text, language, near, packing, quality, repeats, urls, winnow
+from stammwerk.llm import alignment, bpe, exact, html_text, language, metric_join, near, packing, quality, repeats, urls, winnow
 from stammwerk.operators.graph import materialize
 
 #: The split pattern of the byte-level rank files.
@@ -162,3 +162,8 @@ def token_alignment(docs: DataFrame) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Align the tokens of two tokenizers on every document."""
     return token_alignment(_table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Join the documents whose four-word shingles agree to 85 % or more."""
+    return metric_join.similar_documents(_table(spark, sf_dir, "documents"), words=4, similarity=0.85)
