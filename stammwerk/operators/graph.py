@@ -167,23 +167,42 @@ def _min_label_rounds(
     raise RoundLimitExceeded(f"labels did not settle in {max_rounds} rounds")
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    part: Sequence[str] = (),
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    Minimum-label propagation over undirected edges: each round a node takes
-    the smallest label among itself and its neighbours. Rounds are bounded by
-    the component diameter. Returns ``part..., node, component``.
+    Each round, every node first hands its smallest neighbour to its larger ones and then
+    to its smaller ones. Labels so jump over ever longer distances: the edges shrink to
+    stars around the smallest nodes in a number of rounds that grows with the logarithm
+    of the longest path. Returns ``part..., node, component``.
     """
     p = list(part)
-    r = Rounds()
-    adj, _ = r.keep(undirected(edges, p))
-    labels, _ = r.keep(nodes.select(*p, "node").distinct().withColumn("component", F.col("node")))
-    return r.finish(_min_label_rounds(r, adj, labels, p, "component", max_rounds))
+    links = materialize(
+        edges.where("src <> dst").select(*p, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    )
+    before = None
+    while (now := _fingerprint(links, p)) != before:
+        before = now
+        outward = _with_smallest(undirected(links, p), p).where("dst > src")
+        outward = outward.select(*p, F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+        inward = _with_smallest(outward, p)
+        links = materialize(
+            inward.select(*p, "src", F.col("low").alias("dst"))
+            .unionByName(inward.where("dst <> low").select(*p, F.col("dst").alias("src"), F.col("low").alias("dst")))
+            .distinct()
+        )
+    named = links.withColumnsRenamed({"src": "node", "dst": "component"})
+    return nodes.select(*p, "node").distinct().join(named, _keys(p, "node"), "left").select(
+        *p, "node", F.coalesce("component", "node").alias("component")
+    )
+
+
+def _with_smallest(edges: DataFrame, p: list[str]) -> DataFrame:
+    return edges.join(edges.groupBy(*_keys(p, "src")).agg(F.min("dst").alias("low")), _keys(p, "src"))
+
+
+def _fingerprint(edges: DataFrame, p: list[str]) -> tuple:
+    """Number of edges and a sum of their hashes, which change whenever the edges do."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*p, "src", "dst").cast("decimal(38,0)"))).first())
 
 
 def trim_acyclic(edges: DataFrame, part: Sequence[str] = (), max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:

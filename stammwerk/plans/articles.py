@@ -22,6 +22,7 @@ from stammwerk.functions.expressions import (
     truthy,
     ustrip,
 )
+from stammwerk.functions.names import name_words
 from stammwerk.operators.enrich import (
     attach_count,
     attach_exists,
@@ -29,6 +30,8 @@ from stammwerk.operators.enrich import (
     latest_version,
     lookup_min,
 )
+from stammwerk.operators.graph import connected_components, materialize
+from stammwerk.operators.similarity import FIXED, one_character_apart
 from stammwerk.plans.sqltext import strip_sql
 from stammwerk.session import work_dir
 from stammwerk.sources.tables import SourceTables
@@ -365,31 +368,34 @@ def duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Articles of one tenant whose names or maker numbers are alike but not equal.
 
-    Two values are alike when they agree after folding case, writing umlauts
-    and sharp s as ae, oe, ue, ss, and dropping every character that is not a
-    letter or digit ('Rückschlagventil' ~ 'Rueckschlagventil', 'AB-123' ~
-    'ab 123', ' Ventil' ~ 'Ventil'). A group is a (tenant, kind, folded value)
-    with two or more distinct article numbers and two or more distinct
-    spellings as stored; each member is listed once with its own spelling. Exact duplicates are
-    left to duplicate_candidates. Grouping, not pairing, keeps the output
-    linear in the number of articles.
+    Names are alike when they have the same words in any order, whatever their case,
+    accents and punctuation ('Rückschlagventil DN50' ~ 'DN50 Rueckschlagventil'), or when
+    a word of five letters or more has one letter more, less or changed. A differing digit
+    or short word names another size or make, so such articles stay apart. Maker numbers
+    are alike when their letters and digits are the same ('AB-123' ~ 'ab 123').
+
+    ``folded`` is the smallest comparable form in a group. A group has two or more article
+    numbers and spellings, and each member is listed with its own. Exact duplicates are
+    left to duplicate_candidates.
     """
     a = SourceTables(spark, source_dir).articles
-    parts = []
-    for kind in ("Bezeichnung1", "HArtikelnummer"):
-        folded = F.lower(F.col(kind))
-        for umlaut, plain in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
-            folded = F.regexp_replace(folded, umlaut, plain)
-        parts.append(
-            a.select(
-                "Mandant",
-                F.lit(kind).alias("match_kind"),
-                F.regexp_replace(folded, r"[^\p{L}\p{N}]", "").alias("folded"),
-                F.col(kind).alias("value"),
-                "Artikelnummer",
-            ).where(F.col("folded").isNotNull() & (F.col("folded") != ""))
-        )
-    members = parts[0].unionByName(parts[1]).distinct()
+    kept = ["Mandant", "Artikelnummer"]
+    words = name_words("Bezeichnung1")
+    mask = F.array_join(F.transform(words, lambda w: F.when(w.rlike(r"^\p{L}{5,}$"), w).otherwise(F.repeat(F.lit(FIXED), F.length(w)))), FIXED)
+    names = materialize(
+        a.select(*kept, F.col("Bezeichnung1").alias("value"), F.array_join(words, " ").alias("form"), mask.alias("mask"))
+        .where("form <> ''")
+        .distinct()
+    )
+    links = one_character_apart(names.select("Mandant", F.col("form").alias("value"), "mask"), ["Mandant"])
+    groups = connected_components(names.select("Mandant", F.col("form").alias("node")), links, ["Mandant"])
+    names = join_on(names, groups, ["Mandant", "form"], "inner", right_keys=["Mandant", "node"])
+    numbers = a.select(*kept, F.col("HArtikelnummer").alias("value"))
+    numbers = numbers.withColumn("component", F.regexp_replace(F.lower("value"), r"[^\p{L}\p{N}]", "")).where("component <> ''")
+    members = names.select(*kept, "value", "component", F.lit("Bezeichnung1").alias("match_kind")).unionByName(
+        numbers.withColumn("match_kind", F.lit("HArtikelnummer")).distinct()
+    )
+    members = members.withColumnRenamed("component", "folded")
     group_key = ["Mandant", "match_kind", "folded"]
     stats = members.groupBy(*group_key).agg(
         F.count_distinct("Artikelnummer").alias("group_size"),
