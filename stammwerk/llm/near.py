@@ -3,13 +3,12 @@
 1. Every document becomes the set of its hashed word shingles. One hash function
    orders them all, and the smallest values are the document's sketch. Documents
    with equal sets are one class from here on.
-2. Inverted lists of retained values tell which classes overlap. Two similar sets
-   share most of their sketches, so they meet in the list of one of their rarest
-   values; taking each sketch's rarest values first keeps common passages out of
-   the lists. Classes that meet, directly or through others, form a family.
-3. Inside a family, cut into blocks of bounded size, two sketches estimate each
-   pair's similarity, as far up as both of them know all values. Pairs that can reach
-   the threshold are confirmed on their full sets.
+2. Inverted lists of retained values tell which classes overlap. Each class is listed
+   under a part of its sketch, rare values first, which suffices to meet all similar ones.
+   In a list, the union of two sketches estimates their similarity, as far up as both know
+   all values. Classes that may be similar, directly or through others, form a family.
+3. Only families are compared on their full sets, in blocks of bounded size. Pairs that
+   the sketches don't rule out are confirmed there.
 4. Confirmed links are joined to connected components.
 
 A family never meets in one task as a whole: each pair of its blocks is a group of
@@ -23,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stammwerk.llm.components import connected_components
+from stammwerk.llm.members import likely_members
 from stammwerk.llm.text_bytes import FACTORS, bound_batches, flat_text, joined, mixed, small_batches, word_hashes
 from stammwerk.operators.graph import materialize
 
@@ -34,6 +34,11 @@ from stammwerk.operators.graph import materialize
 SKETCH = 64
 #: Standard deviations by which a sketch's estimate may miss the true similarity.
 SLACK = 4.5
+#: Values with no more holders than this are not counted as common, and so many of the
+#: others are sent to the tasks at most.
+FEW_HOLDERS, COMMON_VALUES = 32, 2_000_000
+#: Classes of a list that one task compares. All classes of a longer list are one family.
+LIST_CLASSES = 50_000
 #: Shingles, and documents, that one block of a family holds on average.
 BLOCK_SHINGLES, BLOCK_DOCS = 500_000, 1_000
 
@@ -87,32 +92,109 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sketch, "id long, n_shingles long, set_a long, set_b long, sketch array<long>")
 
 
-def _families(classes: DataFrame, similarity: float) -> DataFrame:
-    """Connect classes (``id, n_shingles, sketch``) that share a rare retained value.
+def _common_values(classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Retained values that many classes share, ascending, and by how many.
+
+    There are at most ``COMMON_VALUES``, however large the collection is.
+    """
+    total = classes.agg(F.sum(F.size("sketch"))).first()[0] or 0
+    most = max(FEW_HOLDERS, -(-total // COMMON_VALUES))
+    counts = classes.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
+    found = counts.where(F.col("holders") > most).toArrow().sort_by("value")
+    return found["value"].to_numpy(), found["holders"].to_numpy()
 
-    Returns ``id, family`` for every class that shares one. Of two sets with the
-    wanted similarity, so many retained values are common that one of them is among
-    the rarest of either sketch: certainly if all sets as similar as that fit into a
-    sketch, otherwise but for a chance of ``SLACK`` standard deviations.
+
+def _lists(classes: DataFrame, similarity: float) -> DataFrame:
+    """``value, id``: the retained values under which each class is listed.
+
+    Any order of the values that all classes share will do: of two sets with the wanted
+    similarity, few retained values are not common, so the first common one is among the
+    first values of either. That is certain if all sets as similar as that fit into a
+    sketch, and otherwise fails only beyond ``SLACK`` standard deviations. Common values come
+    last, so that passages of many texts bring no lists of unrelated ones.
     """
-    values = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    held = F.least(F.col("n_shingles"), F.lit(SKETCH))
-    exact = held - F.ceil(held * similarity) + 1
     likely = int(SKETCH * (1 - similarity) + SLACK * math.sqrt(SKETCH * similarity * (1 - similarity))) + 1
-    # A larger set may be similar to one whose sketch leaves out values that both have.
-    needed = F.when(F.col("n_shingles") <= SKETCH * similarity, exact).otherwise(F.lit(likely))
-    # Values that no other class holds are the rarest, and are counted but not listed.
-    ranked = (
-        values.join(shared, "value")
-        .groupBy("id", "n_shingles")
-        .agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("common"))
-        .withColumn("listed", F.greatest(needed - held + F.size("common"), F.lit(0)).cast("int"))
+    shared = classes.sparkSession.sparkContext.broadcast(_common_values(classes))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, holders = shared.value
+        for batch in batches:
+            lists = batch.column(2)
+            kept = np.diff(lists.offsets.to_numpy())
+            values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(kept)), kept)
+            sizes = batch.column(1).to_numpy()
+            exact = kept - np.ceil(kept * similarity - 1e-9).astype(np.int64) + 1
+            # A larger set may be similar to one whose sketch leaves out values that both have.
+            needed = np.where(sizes <= SKETCH * similarity, exact, likely)
+            frequency = np.zeros(len(values), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+                frequency = np.where(common[at] == values, holders[at], 0)
+            order = np.lexsort((values, frequency, owner))
+            rank = np.arange(len(values)) - np.repeat(np.cumsum(kept) - kept, kept)
+            chosen = order[rank < needed[owner]]
+            yield pa.RecordBatch.from_arrays([pa.array(values[chosen]), batch.column(0).take(pa.array(owner[chosen]))], names=["value", "id"])
+
+    return classes.select("id", "n_shingles", "sketch").mapInArrow(emit, "value long, id long")
+
+
+def possible_links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all classes of a list whose sketches allow them to be similar.
+
+    ``sketches`` holds a row of ascending values for each class, filled up with the largest
+    number. The similarity of two sets is estimated by the union of their sketches, as far
+    up as both know all values.
+    """
+    top = np.iinfo(sketches.dtype).max
+    whole, kept = sizes <= SKETCH, np.minimum(sizes, SKETCH)
+    known = np.where(whole, top, sketches[:, -1])
+    group, links = np.arange(len(ids)), []
+    for one in range(len(ids) - 1):
+        rest = np.arange(one + 1, len(ids))
+        rest = rest[group[rest] != group[one]]
+        rest = rest[np.minimum(sizes[one], sizes[rest]) >= similarity * np.maximum(sizes[one], sizes[rest]) - 1e-9]
+        if not len(rest):
+            continue
+        own, others, limit = sketches[one, : kept[one]], sketches[rest], np.minimum(known[one], known[rest])
+        inside = np.arange(SKETCH) < kept[rest][:, None]
+        overlap = (np.isin(others, own) & inside).sum(axis=1)
+        union = np.searchsorted(own, limit, "right") + ((others <= limit[:, None]) & inside).sum(axis=1) - overlap
+        slack = np.where(whole[one] & whole[rest], 1e-9, SLACK * np.sqrt(similarity * (1 - similarity) / union))
+        for other in rest[overlap / union >= similarity - slack]:
+            if group[one] != group[other]:
+                links.append((int(ids[one]), int(ids[other])))
+                group[group == group[other]] = group[one]
+    return links
+
+
+def _families(classes: DataFrame, similarity: float) -> DataFrame:
+    """Connect classes (``id, n_shingles, sketch``) that meet in a list and may be similar.
+
+    Returns ``id, family`` for every class that may be similar to another one.
+    """
+    value = Window.partitionBy("value")
+    members = F.sum(F.xxhash64("id").cast("decimal(38,0)")).over(value).cast("string")
+    met = _lists(classes, similarity).select(
+        "id", F.min("id").over(value).alias("head"), F.max("id").over(value).alias("last"),
+        (F.count(F.lit(1)).over(value) > LIST_CLASSES).alias("long"), members.alias("members"),
     )
-    lists = materialize(ranked.select("id", F.explode(F.expr("slice(common, 1, listed)")).alias("at")).select("id", "at.value"))
-    heads = lists.groupBy("value").agg(F.min("id").alias("head"))
-    links = lists.join(heads, "value").select(F.col("id").alias("src"), F.col("head").alias("dst"))
-    found = connected_components(links)
+    # Lists of the same classes are compared once.
+    met = materialize(met.where("head < last").drop("last").distinct())
+    long = met.where("long and id <> head").select(F.col("id").alias("src"), F.col("head").alias("dst"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        lists = group["sketch"].combine_chunks()
+        kept = np.diff(lists.offsets.to_numpy())
+        # Half of each value tells equal ones apart well enough for an estimate.
+        sketches = np.full((len(kept), SKETCH), np.iinfo(np.uint32).max, np.uint32)
+        sketches[np.arange(SKETCH) < kept[:, None]] = lists.flatten().to_numpy().view(np.uint32)
+        links = possible_links(group["id"].to_numpy(), group["n_shingles"].to_numpy(), sketches, similarity)
+        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
+
+    halves = F.expr("transform(sketch, value -> int(shiftright(value, 32)))").alias("sketch")
+    short = met.where("not long").select("members", "id").join(classes.select("id", "n_shingles", halves), "id")
+    found = connected_components(short.groupBy("members").applyInArrow(compare, "src long, dst long").unionByName(long))
     heads = found.select(F.col("component").alias("id")).distinct().withColumn("family", F.col("id"))
     return found.select(F.col("node").alias("id"), F.col("component").alias("family")).unionByName(heads)
 
@@ -205,9 +287,9 @@ def near_duplicates(
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = materialize(sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("first_id")))
     first = sketches.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    families = materialize(_families(first.select("id", "n_shingles", "sketch"), similarity))
+    families = materialize(_families(materialize(first.select("id", "n_shingles", "sketch")), similarity))
     sizes = classes.select(F.col("first_id").alias("id"), "n_shingles")
-    components = connected_components(_links(texts, families, sizes, words, similarity))
+    components = connected_components(_links(likely_members(texts, families), families, sizes, words, similarity))
     named = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id")
     )

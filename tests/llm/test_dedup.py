@@ -170,3 +170,28 @@ def test_rows_without_an_id(spark):
     ]
     assert [r.doc_id for r in near.near_duplicates(docs).collect()] == [1]
     assert [r.doc_id for r in repeats.remove_repeats(docs).collect()] == [1]
+
+
+def test_texts_of_common_sentences_form_no_families(spark):
+    """Texts that share sentences but are no near copies are not compared on their full sets."""
+    rng = random.Random(9)
+    common = [s + "." for s in sentences(8, 40)]
+    parts = [" ".join(s.split(" ")[:12]) for s in common]
+    texts = [" ".join(rng.sample(parts, 12)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = near._sketches(docs, 5).select("id", "n_shingles", "sketch")
+    assert near._families(classes, 0.8).count() < 40
+    assert {r.kept for r in near.near_duplicates(docs, id_col="id").collect()} == {True}
+
+
+@pytest.mark.parametrize("length", [70, 200, 1000])
+def test_copies_at_the_threshold_are_found(spark, length):
+    """Copies with words added or cut off until 80 to 83 % of the shingles are shared."""
+    rng = random.Random(length)
+    texts = []
+    for _ in range(150):
+        words = [str(rng.randint(0, 10**9)) for _ in range(length + 4)]
+        shingles = int(length * rng.uniform(0.8, 0.83)) + 1
+        texts += [" ".join(words), " ".join(words[: shingles + 4])]
+    found = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=5).collect()
+    assert sum(not r.kept for r in found) >= 149
