@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stammwerk.llm.components import connected_components
+from stammwerk.llm.members import likely_members
 from stammwerk.llm.near import shingle_sets
 from stammwerk.llm.text_bytes import FACTORS, bound_batches, mixed, small_batches
 from stammwerk.operators.graph import materialize
@@ -150,14 +151,19 @@ def _lists(texts: DataFrame, words: int, similarity: float) -> DataFrame:
 def possible_links(codes: np.ndarray, sizes: np.ndarray, histograms: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """Links that connect all sets of a list whose histograms allow them to be similar."""
     reach = most_different(2 * sizes.max(), similarity)
-    rest, links = np.arange(len(codes)), []
+    # Lists of one group have many sets in common, and so mostly the same first pivot.
+    rest, links = np.argsort(codes), []
+    group = np.arange(len(codes))
     while len(rest) > 1:
         pivot, rest = rest[0], rest[1:]
         distance = np.abs(histograms[rest] - histograms[pivot]).sum(axis=1)
         near = distance <= reach
         # What is similar to a set near the pivot is at most this far from the pivot.
         border = reach + (distance[near].max() if near.any() else 0)
-        links += [(int(codes[pivot]), int(codes[k])) for k in rest[distance <= (border if near.any() else reach)]]
+        for other in rest[distance <= border]:
+            if group[other] != group[pivot]:
+                links.append((int(codes[pivot]), int(codes[other])))
+                group[group == group[other]] = group[pivot]
         rest = rest[~near]
     return links
 
@@ -251,8 +257,14 @@ def _each(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _region(group: pa.Table, words: int, similarity: float, connected: np.ndarray) -> Region:
-    return Region(*shingle_sets(group["text"].combine_chunks(), words), connected, similarity)
+def _region(group: pa.Table, words: int, similarity: float, connected: str) -> tuple[Region, pa.Table]:
+    """The sets of a group of rows, without rows that repeat an id but have another text."""
+    values, begins = shingle_sets(group["text"].combine_chunks(), words)
+    own = _codes(values, begins) == group["code"].to_numpy()
+    if not own.all():
+        group, values = group.filter(pa.array(own)), values[np.repeat(own, np.diff(begins))]
+        begins = np.append(0, np.cumsum(np.diff(begins)[own]))
+    return Region(values, begins, group[connected].to_numpy(), similarity), group
 
 
 def _slice_links(texts: DataFrame, members: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -272,8 +284,8 @@ def _slice_links(texts: DataFrame, members: DataFrame, words: int, similarity: f
     rows = rows.join(texts, F.col("first_id") == F.col("id")).select("family", "slice", "code", "is_pivot", "text")
 
     def join(group: pa.Table) -> pa.Table:
+        region, group = _region(group, words, similarity, "code")
         codes, is_pivot = group["code"].to_numpy(), group["is_pivot"].to_numpy()
-        region = _region(group, words, similarity, codes)
         region.join()
         src, dst = [codes[a] for a, _ in region.links], [codes[b] for _, b in region.links]
         distance = [None] * len(src)
@@ -311,8 +323,8 @@ def _region_links(
     rows = rows.unionByName(visits).join(texts, F.col("first_id") == F.col("id"))
 
     def compare(group: pa.Table) -> pa.Table:
+        region, group = _region(group, words, similarity, "part")
         codes, guest = group["code"].to_numpy(), group["guest"].to_numpy()
-        region = _region(group, words, similarity, group["part"].to_numpy())
         for one in np.flatnonzero(guest):
             region.compare(one, np.flatnonzero(~guest))
         return _as_links([(int(codes[a]), int(codes[b])) for a, b in region.links])
@@ -339,11 +351,11 @@ def similar_documents(
     first = sets.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("id").alias("first_id"))
     families = _families(_lists(texts, words, similarity), sets, similarity)
     members = materialize(families.join(first, "code"))
-    single = texts.join(members.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    found = materialize(_slice_links(single, members, words, similarity))
+    texts = likely_members(texts, members.select(F.col("first_id").alias("id")))
+    found = materialize(_slice_links(texts, members, words, similarity))
     links, distances = found.where("distance is null").select("src", "dst"), found.where("distance is not null")
     if not distances.isEmpty():
-        links = links.unionByName(_region_links(single, members, links, distances, words, similarity))
+        links = links.unionByName(_region_links(texts, members, links, distances, words, similarity))
     components = connected_components(links)
     named = first.join(components, F.col("code") == F.col("node"), "left").select(
         "code", "first_id", F.coalesce("component", "code").alias("component")

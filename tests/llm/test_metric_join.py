@@ -101,3 +101,13 @@ def test_similar_sets_share_a_part():
 
 def test_empty_table(spark):
     assert joined(spark, []) == ([], [])
+
+
+def test_repeated_rows(spark):
+    """An id may come again with the same text or another one; each row counts with its own."""
+    texts = some_texts(6)[:40]
+    rows = [(1, texts[0] + " a b c d e f g h i j k l m n o p q r s t"), (1, "x"), (2, texts[0] + " a b c d e f g h i j k l m n o p q r s t u"), (2, "y z")]
+    docs = spark.createDataFrame([*rows, *rows, (None, "x")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in metric_join.similar_documents(docs, words=1).collect())
+    assert len(found) == 8 and {c for _, _, c in found} == {1, 2}
+    assert all(c == 1 for _, n, c in found if n > 2)
