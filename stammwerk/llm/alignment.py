@@ -18,11 +18,12 @@ A third pass scores each text by those counts, with as many of them at a time as
 
 from __future__ import annotations
 
+import gc
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from stammwerk.llm.text_bytes import bound_batches, small_batches
 from stammwerk.operators.graph import materialize
 
 #: Words whose alignment a task remembers.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 200_000
 #: Counted pairs of ids that are sent to the tasks at a time.
 TABLE_ROWS = 4_000_000
 #: A space between two words, written so that the search can skip to the next space.
@@ -43,14 +44,9 @@ _BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 _SPACE_MARK = "▁"
 
 
-class Aligned(NamedTuple):
-    """What one word, with the space before it, adds to the result of its text."""
-
-    n_first: int
-    n_second: int
-    n_groups: int
-    groups: str
-    links: bytes
+#: What a word, with the space before it, adds to the result of its text: the tokens of
+#: both, groups, the groups' ids as text and the linked ids as bytes.
+Aligned = tuple[int, int, int, str, bytes]
 
 
 def _byte_of_unicode() -> dict[str, int]:
@@ -81,6 +77,10 @@ def token_ends(spans: np.ndarray, sizes: np.ndarray, char_starts: np.ndarray) ->
     return np.where(certain, ends, base + decoded)
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
 class Aligner:
     """Two tokenizers and the words aligned so far."""
 
@@ -104,17 +104,25 @@ class Aligner:
         self.by_word = not any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in pieces)
         top = max(len(self.first_bytes), self.width)
         self.written = [f"{k}{mark}" for mark in ",|;" for k in range(top)]
+        self.written_sizes = np.array([len(w) for w in self.written])
         self.known: dict[str, Aligned | None] = {}
+        self.before: dict[str, Aligned | None] = {}
 
     def words(self, text: str) -> list[str]:
         """The parts of a text that are aligned each on its own, without the space before them."""
         return _BETWEEN_WORDS.split(text) if self.by_word else [text]
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: Iterable[str]) -> None:
         """Align ``words`` and remember them."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
+            self.before, self.known = self.known, {}
+        new = []
+        for word in dict.fromkeys(words):
+            if word not in self.known:
+                if word in self.before:  # a frequent word outlives the others
+                    self.known[word] = self.before[word]
+                else:
+                    new.append(word)
         # White space at the end would join the next word's, and the mark reads as white space.
         alone = [w for w in new if not w or w[-1].isspace() or _SPACE_MARK in w or not self.by_word]
         apart = set(alone)
@@ -138,39 +146,53 @@ class Aligner:
                 return False
         starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
         starts = np.append(starts, len(data))
-        first_end = token_ends(np.array(found.offsets), self.sizes[0][first], starts)
+        first_end = token_ends(_spans(found.offsets), self.sizes[0][first], starts)
         # The model puts a space before the text, which its offsets don't count.
-        spans = np.array(pieces["offsets"]) + 1
+        spans = _spans(pieces["offsets"]) + 1
         spans[0, 0] -= 1
         second_end = token_ends(spans, self.sizes[1][second], starts)
-        cuts = np.intersect1d(first_end, second_end, assume_unique=True)
+        both = np.sort(np.concatenate([first_end, second_end]), kind="stable")
+        again = np.append(False, both[1:] == both[:-1])
+        cuts = both[again]
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         if len(np.setdiff1d(word_ends, cuts, assume_unique=True)):
             return False
         # Between two neighbouring ends of either kind lies what one pair of tokens shares.
-        ends = np.union1d(first_end, second_end)
+        ends = both[~again]
         links = first[np.searchsorted(first_end, ends)] * self.width + second[np.searchsorted(second_end, ends)]
         links = links.astype(self.pair_type)
         place = np.concatenate([2 * np.searchsorted(cuts, first_end), 2 * np.searchsorted(cuts, second_end) + 1])
         order = np.argsort(place, kind="stable")
         place = np.append(place[order], -1)
         mark = np.where(place[1:] == place[:-1], 0, np.where(place[:-1] % 2 == 0, 1, 2))
-        written = (np.concatenate([first, second])[order] + mark * (len(self.written) // 3)).tolist()
-        bounds = [np.searchsorted(e, word_ends, "right") for e in (first_end, second_end, cuts, ends)]
-        a, b, c, d = (np.append(0, x).tolist() for x in bounds)
-        for k, word in enumerate(words):
-            groups = "".join(map(self.written.__getitem__, written[a[k] + b[k] : a[k + 1] + b[k + 1]]))[:-1]
-            pairs = links[d[k] : d[k + 1]].tobytes()
-            self.known[word] = Aligned(a[k + 1] - a[k], b[k + 1] - b[k], c[k + 1] - c[k], groups, pairs)
+        written = np.concatenate([first, second])[order] + mark * (len(self.written) // 3)
+        groups = "".join(map(self.written.__getitem__, written.tolist()))
+        characters = np.append(0, np.cumsum(self.written_sizes[written]))
+        a, b, c, d = (np.append(0, np.searchsorted(e, word_ends, "right")) for e in (first_end, second_end, cuts, ends))
+        at, place = characters[a + b].tolist(), (d * links.itemsize).tolist()
+        pairs = links.tobytes()
+        # The mark after a word's last group is left out.
+        texts = [groups[start : stop - 1] for start, stop in zip(at[:-1], at[1:], strict=True)]
+        parts = [pairs[start:stop] for start, stop in zip(place[:-1], place[1:], strict=True)]
+        self.known.update(zip(words, zip(*(np.diff(x).tolist() for x in (a, b, c)), texts, parts, strict=True), strict=True))
         return True
 
-    def text(self, text: str | None) -> Aligned:
-        """The alignment of a whole text whose words are known."""
-        found = [self.known[w] for w in self.words(text)] if text else []
+    def texts(self, texts: list[str | None]) -> list[Aligned]:
+        """Align whole texts."""
+        gc.disable()  # there are many small objects and no cycles, and looking for some takes long
+        try:
+            words = [self.words(text) if text else [] for text in texts]
+            self.learn(chain.from_iterable(words))
+            return [self._joined([self.known[w] for w in own]) for own in words]
+        finally:
+            gc.enable()
+
+    @staticmethod
+    def _joined(found: list[Aligned | None]) -> Aligned:
         if not found or None in found:
-            return Aligned(0, 0, 0, "", b"")
+            return 0, 0, 0, "", b""
         first, second, groups, written, links = zip(*found, strict=True)
-        return Aligned(sum(first), sum(second), sum(groups), ";".join(written), b"".join(links))
+        return sum(first), sum(second), sum(groups), ";".join(written), b"".join(links)
 
 
 def pair_type(first_size: int, second_size: int) -> str:
@@ -206,9 +228,7 @@ def align(docs: DataFrame, first_json: str, second_model: bytes, id_col: str = "
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         aligner = _aligner(*shared.value)
         for batch in small_batches(batches, 1):
-            texts = batch.column(1).to_pylist()
-            aligner.learn([word for text in texts if text for word in aligner.words(text)])
-            found = list(zip(*(aligner.text(text) for text in texts), strict=True))
+            found = zip(*aligner.texts(batch.column(1).to_pylist()), strict=True)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             columns = [pa.array(values, kind) for values, kind in zip(found, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_a", "n_b", "n_groups", "groups", "links"])
