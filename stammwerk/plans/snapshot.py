@@ -29,6 +29,7 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -413,55 +414,44 @@ def composite_constraints(src_foreign_keys: DataFrame, tables: DataFrame) -> Dat
     )
 
 
-def _key_match(parent: DataFrame, ref: DataFrame, pcols: list[str], rcols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Align key columns of both sides under common names, cast to string when types differ."""
-    pt = {f.name: f.dataType for f in parent.schema.fields}
-    rt = {f.name: f.dataType for f in ref.schema.fields}
-    ps, rs = [], []
-    for i, (p, r) in enumerate(zip(pcols, rcols)):
-        same = pt[p] == rt[r]
-        ps.append((F.col(f"`{p}`") if same else F.col(f"`{p}`").cast("string")).alias(f"_k{i}"))
-        rs.append((F.col(f"`{r}`") if same else F.col(f"`{r}`").cast("string")).alias(f"_k{i}"))
-    return parent.select(*ps), ref.select(*rs).distinct()
+def _key_entries(df: DataFrame, keys: list[tuple[str, bool, list[str]]]) -> DataFrame:
+    """Every row's key for each check, from one scan: ``check, referencing, key``.
+
+    ``keys`` are (check, whether the table is the referencing one, columns). Values are
+    compared as text; a key with a NULL part is NULL.
+    """
+    entries = []
+    for check, referencing, columns in keys:
+        parts = [F.col(f"`{c}`") for c in columns]
+        whole = reduce(lambda x, y: x & y, (p.isNotNull() for p in parts))
+        key = F.when(whole, F.array(*(p.cast("string") for p in parts)))
+        entries.append(F.struct(F.lit(check).alias("check"), F.lit(referencing).alias("referencing"), key.alias("key")))
+    return df.select(F.explode(F.array(*entries)).alias("entry")).select("entry.*")
 
 
 def orphan_counts(spark: SparkSession, result: ExportResult, rows_spec: list[tuple]) -> DataFrame:
-    """Rows and orphans per check; each check is (name columns..., pcols, rcols).
+    """Rows and orphans per check; each check is (name, parent schema and table, pcols, ref schema and table, rcols).
 
-    An orphan is a referencing row whose key parts are all non-NULL and whose
-    key equals no referenced row's key (a ``left_anti`` join on the key).
+    An orphan is a referencing row whose key parts are all non-NULL and whose key equals
+    no referenced row's key. Each table is scanned once for all of its checks. Rows are
+    counted per key value before the shuffle, so a value that many rows share costs a
+    row for each task. A check whose tables are both empty is left out.
     """
-    parts = []
-    for key, ps, pt, pcols, rs, rt, rcols in rows_spec:
-        parent = read_snapshot_table(spark, result, ps, pt)
-        ref = read_snapshot_table(spark, result, rs, rt)
-        p, r = _key_match(parent, ref, pcols, rcols)
-        cond = F.lit(True)
-        for i in range(len(pcols)):
-            cond = cond & F.col(f"_k{i}").isNotNull()
-        checked = p.where(cond)
-        orphans = checked.join(r, [f"_k{i}" for i in range(len(pcols))], "left_anti")
-        parts.append(
-            p.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(cond).alias("non_null"),
-            ).select(F.lit(key).alias("check"), "rows", "non_null", F.lit(0).cast("bigint").alias("orphans"))
-        )
-        parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(
-                F.lit(key).alias("check"), F.lit(0).cast("bigint").alias("rows"),
-                F.lit(0).cast("bigint").alias("non_null"), "orphans",
-            )
-        )
-    if not parts:
+    sides: dict[tuple[str, str], list] = {}
+    for check, ps, pt, pcols, rs, rt, rcols in rows_spec:
+        sides.setdefault((ps, pt), []).append((check, True, pcols))
+        sides.setdefault((rs, rt), []).append((check, False, rcols))
+    if not sides:
         return spark.createDataFrame([], "check string, rows bigint, non_null bigint, orphans bigint")
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out.groupBy("check").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("non_null").cast("bigint").alias("non_null"),
-        F.sum("orphans").cast("bigint").alias("orphans"),
+    entries = [_key_entries(read_snapshot_table(spark, result, *table), keys) for table, keys in sides.items()]
+    per_key = reduce(DataFrame.unionByName, entries).groupBy("check", "key").agg(
+        F.count_if("referencing").alias("n"), F.max(~F.col("referencing")).alias("known")
+    )
+    n, present = F.col("n"), F.col("key").isNotNull()
+    return per_key.groupBy("check").agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(present, n).otherwise(0)).alias("non_null"),
+        F.sum(F.when(present & ~F.col("known"), n).otherwise(0)).alias("orphans"),
     )
 
 
@@ -540,7 +530,43 @@ def inferred_orphans(spark: SparkSession, result: ExportResult) -> DataFrame:
         [(k, *[r[c] for c in names]) for k, r in keys.items()],
         "check string, " + ", ".join(f"{c} string" for c in names),
     )
-    return label.join(counts, "check").select(*names, "rows", "non_null", "orphans")
+    found = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "non_null", "orphans")]
+    return label.join(counts, "check", "left").select(*names, *found)
+
+
+def query_snapshot(spark: SparkSession, result: ExportResult, sql: str, args: dict | None = None) -> DataFrame:
+    """Run an SQL query over the snapshot's tables under their source names.
+
+    ``args`` are the values of named parameters (``:name``). They are never read as SQL.
+    An unknown table or a missing parameter is an error. Where two schemas have a table of
+    one name, it means that of the business schema. The tables are visible to this query only.
+    """
+    session = spark.newSession()
+    for setting in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(setting, spark.conf.get(setting))
+    tables = result.tables.select("schema_name", "table_name", "data_path").collect()
+    for table in sorted(tables, key=lambda t: (t.schema_name == BUSINESS_SCHEMA, t.schema_name)):
+        session.read.parquet(table.data_path).createOrReplaceTempView(f"`{table.table_name}`")
+    return session.sql(sql, args=args or {})
+
+
+SUPPLIER_DEPENDENCE = """
+SELECT a.Mandant, a.Artikelgruppe, count(*) AS articles, count(s.Artikelnummer) AS supplied
+FROM (SELECT DISTINCT Mandant, Artikelgruppe, Artikelnummer FROM KHKArtikel) a
+LEFT JOIN (SELECT DISTINCT Mandant, Artikelnummer FROM KHKArtikelLieferant WHERE Lieferant = :lieferant) s
+  ON s.Mandant = a.Mandant AND s.Artikelnummer = a.Artikelnummer
+GROUP BY a.Mandant, a.Artikelgruppe
+"""
+
+
+def snapshot_sql(
+    spark: SparkSession, source_dir: str, sql: str = SUPPLIER_DEPENDENCE, args: dict | None = None
+) -> DataFrame:
+    """Answer an SQL question over the source's snapshot.
+
+    By default: of how many articles in each product group the wholesaler is a supplier.
+    """
+    return query_snapshot(spark, current_export(spark, source_dir), sql, {"lieferant": "70000010"} if args is None else args)
 
 
 def inferred_relationship_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -570,3 +596,12 @@ def copy_size_capped(spark: SparkSession, t: SourceTables, plan: DataFrame, out_
     return spark.createDataFrame(
         report, "schema_name string, table_name string, size_mb decimal(12,1), status string, detail string"
     )
+
+
+SNAPSHOT_SQL_SQL = """
+SELECT a.Mandant, a.Artikelgruppe, count(*) AS articles, count(s.Artikelnummer) AS supplied
+FROM (SELECT DISTINCT Mandant, Artikelgruppe, Artikelnummer FROM articles) a
+LEFT JOIN (SELECT DISTINCT Mandant, Artikelnummer FROM article_suppliers WHERE Lieferant = '70000010') s
+  ON s.Mandant = a.Mandant AND s.Artikelnummer = a.Artikelnummer
+GROUP BY a.Mandant, a.Artikelgruppe
+"""

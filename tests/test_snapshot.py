@@ -1,10 +1,12 @@
 """Snapshot export: round trip, failures, empty tables, reruns after a stop."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stammwerk.plans import snapshot
 from stammwerk.sources.tables import SourceTables
+from tests.compare import assert_same_rows, duck
 
 
 class Stop(Exception):
@@ -81,6 +83,27 @@ def test_orphans_count_exact_keys(spark, scratch_dir):
     spec = [("fk", "dbo", "P", ["Mandant", "Artikelnummer"], "dbo", "R", ["Mandant", "Artikelnummer"])]
     row = snapshot.orphan_counts(spark, res, spec).collect()[0]
     assert (row.rows, row.non_null, row.orphans) == (5, 4, 2)
+    # More checks of the same tables, one of them of a table against itself, need no more scans.
+    spec += [("self", "dbo", "P", ["Artikelnummer"], "dbo", "P", ["Artikelnummer"]), ("back", "dbo", "R", ["Mandant"], "dbo", "P", ["Mandant"])]
+    found = snapshot.orphan_counts(spark, res, spec)
+    assert sorted(map(tuple, found.collect())) == [("back", 2, 2, 0), ("fk", 5, 4, 2), ("self", 5, 4, 0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
+@pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
+def test_questions_to_the_snapshot(spark, request, scale):
+    source = request.getfixturevalue(scale)
+    found = snapshot.snapshot_sql(spark, source)
+    assert_same_rows(found, duck(source), snapshot.SNAPSHOT_SQL_SQL)
+    groups = found.count()
+    for value in ("' OR '1' = '1", "x' -- ", "nobody"):
+        rows = snapshot.snapshot_sql(spark, source, args={"lieferant": value}).collect()
+        assert len(rows) == groups and not any(r.supplied for r in rows)
+    with pytest.raises(AnalysisException):
+        snapshot.snapshot_sql(spark, source, args={}).collect()
+    with pytest.raises(AnalysisException):
+        snapshot.snapshot_sql(spark, source, "SELECT * FROM KHKUnbekannt")
+    assert not spark.catalog.tableExists("KHKArtikel")
 
 
 def test_summary_lists_failures_sorted(spark, sf_small, scratch_dir):
