@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Permitted sequence lengths in tokens.
@@ -93,7 +93,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens",
 
     ``length_col`` holds the number of tokens of each row. A text longer than the
     longest permitted length is cut there; its full pieces are sequences of their
-    own and the remainder is packed with the others. Rows with a null, zero or
+    own and the remainder is packed with the others. Rows that repeat an id are texts of
+    their own. Rows with a null, zero or
     negative length have nothing to pack and are left out.
 
     Returns one row for each piece: ``id_col, piece`` (from 0), ``start`` (its first
@@ -117,9 +118,11 @@ def pack(docs: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens",
             names = [f"{number}-{b}" for b in bins]
             yield rows.drop(columns="shard").assign(sequence=names, capacity=capacity[bins], position=offsets)
 
+    # Rows that repeat an id each have sequences of their own.
+    again = F.row_number().over(Window.partitionBy("id", "piece").orderBy("length"))
     full = pieces.where(F.col("length") == longest).withColumns(
         {
-            "sequence": F.concat_ws("-", F.lit("full"), F.col("id").cast("string"), F.col("piece").cast("string")),
+            "sequence": F.concat_ws("-", F.lit("full"), F.col("id").cast("string"), F.col("piece").cast("string"), again.cast("string")),
             "capacity": F.lit(longest).cast("long"),
             "position": F.lit(0).cast("long"),
         }

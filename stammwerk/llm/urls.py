@@ -82,7 +82,9 @@ def _matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _node(url: str) -> Column:
-    return F.xxhash64(normal_form(F.col(url)))
+    """A number for each page; null for a url without a host, which is no address of any other."""
+    page = normal_form(F.col(url))
+    return F.when(page.isNotNull(), F.xxhash64(page))
 
 
 def judge_urls(
