@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stammwerk.plans.articles import latest_articles
+from stammwerk.plans.articles import ARTICLE_KEY, latest_articles
 from stammwerk.session import work_dir
 from stammwerk.sources.tables import SourceTables
 from stammwerk.sources.versioned import VersionedTable
@@ -26,19 +26,17 @@ def merge_latest(current: DataFrame, changes: DataFrame) -> DataFrame:
     return latest_articles(current.unionByName(changes))
 
 
-def current_table(spark: SparkSession, root: str, schema) -> VersionedTable:
-    return VersionedTable(spark, root, schema)
-
-
 def upsert_into(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into the stored current table at ``root`` and commit a new version."""
-    table = current_table(spark, root, changes.schema)
-    merged = merge_latest(table.current(), changes)
-    return table.commit(merged, table.next_seq())
+    """Merge ``changes`` into the stored current table at ``root``, rewriting only the buckets they touch."""
+    return VersionedTable(spark, root, changes.schema, ARTICLE_KEY).merge(changes, merge_latest)
 
 
 def upsert_article_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the article change extract into the stored current article table."""
+    """Merge the article change extract into the stored current article table.
+
+    Keys that a later extract no longer has stay in the table: an extract lists changes,
+    and a missing key is no deletion.
+    """
     articles = SourceTables(spark, source_dir).articles
     key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
     return upsert_into(spark, work_dir(spark, "current_articles", key), articles)

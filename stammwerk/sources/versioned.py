@@ -1,62 +1,80 @@
-"""A table kept as committed versions: each write is a new folder plus a record.
+"""A stored table that takes changes by key and rewrites only what they touch.
 
-Used where a job merges new rows into a stored table (the current article
-table, the streaming sinks). Writing a version never touches earlier ones; the
-current version is the latest committed one, so a write stopped half way is
-never read, and repeating a write of the same content changes nothing.
+Rows lie in buckets by a hash of their key. Merging changes writes the buckets in
+which a changed key lies to a new folder, and then a record that names the folder
+of every bucket; all other buckets keep their files. Earlier folders are never
+touched, so a merge stopped half way is never read, and readers of the version
+before are not disturbed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stammwerk.operators.graph import materialize
 from stammwerk.sources.commits import read_records, write_record
 
-VERSION_RECORD = "seq bigint, data_path string, rows bigint, committed_at string"
+VERSION_RECORD = "seq bigint, buckets int, parts array<struct<bucket: int, path: string>>, committed_at string"
+#: Buckets of a new table. A merge rewrites at least one of them, so large tables want more.
+BUCKETS = 32
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema):
+    """The table at ``root`` with the given columns, in buckets by ``keys``.
+
+    A table keeps the number of buckets that it was first written with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, keys: Sequence[str], buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        # An open marker keeps the record folder present, so reading it never fails.
-        write_record(
-            spark, f"{self.root}/commits/open-{uuid.uuid4().hex}",
-            {"committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}, VERSION_RECORD,
-        )
+        self.keys = list(keys)
+        self.buckets = buckets
 
     def _latest(self):
-        recs = [r for r in read_records(self.spark, f"{self.root}/commits", VERSION_RECORD) if r.data_path and r.seq is not None]
-        if not recs:
-            return None
-        return max(recs, key=lambda r: (r.seq, r.committed_at))
+        records = [r for r in read_records(self.spark, f"{self.root}/commits", VERSION_RECORD) if r.parts]
+        return max(records, key=lambda r: (r.seq, r.committed_at), default=None)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
         """The latest committed version, or an empty table with the schema."""
         last = self._latest()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(last.data_path)
+        return self._read([part.path for part in last.parts] if last else [])
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], seq: int | None = None) -> DataFrame:
+        """Put ``changes`` into the table and return its new version.
 
-    def next_seq(self) -> int:
+        ``combine(stored, changes)`` gets the stored rows of all touched buckets and
+        returns what they hold from now on. It must keep every changed key. ``seq``
+        orders the versions; by default the new one follows the latest.
+        """
         last = self._latest()
-        return 0 if last is None else int(last.seq) + 1
-
-    def commit(self, df: DataFrame, seq: int) -> DataFrame:
-        """Write ``df`` as version ``seq`` and make it current."""
-        attempt = uuid.uuid4().hex
-        path = f"{self.root}/versions/{seq:012d}-{attempt}"
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.schema(self.schema).parquet(path)
-        write_record(
-            self.spark,
-            f"{self.root}/commits/{seq:012d}-{attempt}",
-            {"seq": seq, "data_path": path, "rows": None,
-             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()},
-            VERSION_RECORD,
-        )
-        return written
+        parts = {part.bucket: part.path for part in last.parts} if last else {}
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(last.buckets if last else self.buckets)).cast("int")
+        changes = materialize(changes)
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]  # at most one row a bucket
+        if not touched:
+            return self.current()
+        merged = combine(self._read([parts[b] for b in touched if b in parts]), changes)
+        path = f"{self.root}/versions/{uuid.uuid4().hex}"
+        # Rebalancing gives a small bucket one file and splits a large one over several tasks.
+        merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+        parts |= {b: f"{path}/_bucket={b}" for b in touched}
+        record = {
+            "seq": seq if seq is not None else last.seq + 1 if last else 0,
+            "buckets": last.buckets if last else self.buckets,
+            "parts": sorted(parts.items()),
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        }
+        write_record(self.spark, f"{self.root}/commits/{uuid.uuid4().hex}", record, VERSION_RECORD)
+        return self._read(list(parts.values()))

@@ -10,23 +10,45 @@ checkpoint neither loses nor double-applies rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.functions.expressions import latest_version_order
 from stammwerk.operators.enrich import join_on
-from stammwerk.plans.articles import ARTICLE_KEY, latest_articles
+from stammwerk.plans.articles import ARTICLE_KEY
+from stammwerk.plans.current import merge_latest
 from stammwerk.session import work_dir
+from stammwerk.sources.commits import read_records, write_record
 from stammwerk.sources.tables import table_path
 from stammwerk.sources.versioned import VersionedTable
 
+RUN_RECORD = "root string, files string, started_at string"
 
-def _job_root(spark: SparkSession, purpose: str, source_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return work_dir(spark, purpose, key)
+
+def progress_folder(spark: SparkSession, purpose: str, source_path: str) -> str:
+    """The folder of the last run's progress, or a new one if a file it could read has changed.
+
+    A file counts as changed when its length or its time of change differs. New files
+    leave the progress valid.
+    """
+    jobs = work_dir(spark, purpose, hashlib.sha1(os.path.abspath(source_path).encode()).hexdigest()[:16])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source_path)
+    files = files.select("path", "length", "modificationTime")
+    last = max(read_records(spark, f"{jobs}/runs", RUN_RECORD), key=lambda run: run.started_at, default=None)
+    run = uuid.uuid4().hex
+    root = f"{jobs}/{run}"
+    if last and spark.read.parquet(last.files).join(files, files.columns, "left_anti").isEmpty():
+        root = last.root
+    listed = f"{jobs}/files/{run}"
+    files.write.parquet(listed)
+    record = {"root": root, "files": listed, "started_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    write_record(spark, f"{jobs}/runs/{run}", record, RUN_RECORD)
+    return root
 
 
 def _stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -50,11 +72,10 @@ def run_article_changes(spark: SparkSession, source_path: str, root: str, files_
     best = changes.groupBy(*ARTICLE_KEY).agg(F.max(packed).alias("_best")).select(
         *[F.col(f"_best._r.{c}").alias(c) for c in cols]
     )
-    sink = VersionedTable(spark, f"{root}/table", changes.schema)
+    sink = VersionedTable(spark, f"{root}/table", changes.schema, ARTICLE_KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = latest_articles(sink.current().unionByName(batch))
-        sink.commit(merged, batch_id)
+        sink.merge(batch, merge_latest, batch_id)
 
     q = (
         best.writeStream.outputMode("update")
@@ -76,11 +97,13 @@ def run_supplier_counts(spark: SparkSession, source_path: str, root: str, files_
     rows = _stream(spark, source_path, files_per_batch)
     counts = rows.groupBy(*ARTICLE_KEY).agg(F.count(F.lit(1)).alias("AnzahlLieferanten"))
     schema = "Mandant smallint, Artikelnummer string, AnzahlLieferanten bigint"
-    sink = VersionedTable(spark, f"{root}/table", schema)
+    sink = VersionedTable(spark, f"{root}/table", schema, ARTICLE_KEY)
+
+    def replace(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        return join_on(stored, totals, ARTICLE_KEY, "left_anti").unionByName(totals)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        kept = join_on(sink.current(), batch.select(*ARTICLE_KEY), ARTICLE_KEY, "left_anti")
-        sink.commit(kept.unionByName(batch.select(*ARTICLE_KEY, "AnzahlLieferanten")), batch_id)
+        sink.merge(batch, replace, batch_id)
 
     q = (
         counts.writeStream.outputMode("update")
@@ -95,14 +118,14 @@ def run_supplier_counts(spark: SparkSession, source_path: str, root: str, files_
 
 def stream_article_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current article table, maintained from the article extract read as a stream."""
-    root = _job_root(spark, "streams/article_changes", source_dir)
-    return run_article_changes(spark, table_path(source_dir, "articles"), root)
+    path = table_path(source_dir, "articles")
+    return run_article_changes(spark, path, progress_folder(spark, "streams/article_changes", path))
 
 
 def stream_supplier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Supplier rows per article key, maintained from the supplier table read as a stream."""
-    root = _job_root(spark, "streams/supplier_counts", source_dir)
-    return run_supplier_counts(spark, table_path(source_dir, "article_suppliers"), root)
+    path = table_path(source_dir, "article_suppliers")
+    return run_supplier_counts(spark, path, progress_folder(spark, "streams/supplier_counts", path))
 
 
 STREAM_SUPPLIER_COUNTS_SQL = """

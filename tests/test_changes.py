@@ -1,10 +1,13 @@
 """Merging article versions and streaming maintenance: laws and restarts."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from stammwerk.plans.current import merge_latest, upsert_into
-from stammwerk.streaming.changes import run_article_changes, run_supplier_counts
+from stammwerk.streaming.changes import run_article_changes, run_supplier_counts, stream_supplier_counts
 from stammwerk.sources.tables import SourceTables, table_path
+from stammwerk.sources.versioned import VersionedTable
 from tests.compare import rows_of_spark
 
 
@@ -45,3 +48,35 @@ def test_streamed_article_table_equals_batch_merge(spark, sf_small, scratch_dir)
     a = spark.read.parquet(path)
     assert _same(got, merge_latest(a.limit(0), a))
     assert _same(run_article_changes(spark, path, f"{scratch_dir}/a"), got)
+
+
+def test_untouched_buckets_keep_their_files(spark, scratch_dir):
+    rows = spark.range(500).selectExpr("cast(1 as smallint) AS Mandant", "cast(id as string) AS Artikelnummer", "id AS AnzahlLieferanten")
+    table = VersionedTable(spark, f"{scratch_dir}/t", rows.schema, ["Mandant", "Artikelnummer"], buckets=8)
+
+    def replace(stored, changes):
+        return stored.join(changes, ["Mandant", "Artikelnummer"], "left_anti").unionByName(changes)
+
+    before = set(table.merge(rows, replace).inputFiles())
+    change = rows.where("Artikelnummer = '7'").withColumn("AnzahlLieferanten", F.lit(-1).cast("long"))
+    after = table.merge(change, replace)
+    assert len(before & set(after.inputFiles())) == len(before) - 1 == 7
+    assert after.count() == 500 and after.where("AnzahlLieferanten = -1").count() == 1
+    assert _same(table.merge(change.limit(0), replace), after) and _same(table.current(), after)
+
+
+def test_streams_start_anew_when_a_file_was_replaced(spark, scratch_dir):
+    folder = f"{scratch_dir}/article_suppliers.parquet"
+    rows = spark.range(100).selectExpr("cast(1 as smallint) AS Mandant", "cast(id % 5 as string) AS Artikelnummer")
+    pandas = rows.toPandas()
+    os.makedirs(folder)
+
+    def total():
+        return stream_supplier_counts(spark, scratch_dir).agg(F.sum("AnzahlLieferanten")).first()[0]
+
+    pandas.to_parquet(f"{folder}/a.parquet")
+    assert total() == total() == 100
+    pandas.head(30).to_parquet(f"{folder}/b.parquet")
+    assert total() == 130
+    pandas.head(10).to_parquet(f"{folder}/a.parquet")
+    assert total() == 40
