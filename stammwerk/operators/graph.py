@@ -19,36 +19,32 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stammwerk.session import shared_dir
 
-DEFAULT_MAX_ROUNDS = 10_000
 #: Rounds whose results stay in tables of their own before they are written as one.
 FOLD = 16
 
 
-class RoundLimitExceeded(RuntimeError):
-    """A loop did not settle within its round limit."""
-
-
-def materialize(df: DataFrame, counted: bool = False):
+def materialize(df: DataFrame, counted: bool = False, where: str = "true"):
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint and survives the loss of
     an executor, but computes the plan once (an eager ``checkpoint()``
     computes it twice: once to count, once to write). The written files also
     give the adaptive planner real sizes for the next join. With ``counted``
-    the row count is observed during the write and returned too, without a
-    second job.
+    the number of rows that meet ``where`` is observed during the write and
+    returned too, without a second job.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stammwerk/rounds/{uuid.uuid4().hex}"
     if counted:
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(obs, F.count_if(F.expr(where)).alias("rows")).write.mode("errorifexists").parquet(path)
         return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -57,9 +53,22 @@ def materialize(df: DataFrame, counted: bool = False):
 class Rounds:
     """Keeps the frames of one loop, each written to the shared folder."""
 
-    def keep(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """Write ``df`` and return it with its row count."""
-        return materialize(df, counted=True)
+    def __init__(self):
+        self.found: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+        """Write ``df`` and return it with the number of its rows that meet ``where``."""
+        return materialize(df, counted=True, where=where)
+
+    def add(self, df: DataFrame) -> None:
+        """Add a written frame to the loop's results. They are written as one table only once in ``FOLD`` rounds."""
+        self.found.append(df)
+        if len(self.found) == FOLD:
+            self.found = [materialize(self.added())]
+
+    def added(self) -> DataFrame:
+        """All results added so far."""
+        return reduce(DataFrame.unionByName, self.found)
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Write the loop's result."""
@@ -82,7 +91,6 @@ def bfs_depth(
     seeds: DataFrame,
     edges: DataFrame,
     part: Sequence[str] = (),
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Fewest edges from any seed to every reachable node.
 
@@ -96,7 +104,7 @@ def bfs_depth(
     adj, _ = r.keep(edges.select(*p, "src", "dst").distinct())
     visited, _ = r.keep(seeds.select(*p, "node").distinct().withColumn("depth", F.lit(0)))
     frontier = visited
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         step = (
             frontier.select(*p, F.col("node").alias("src"))
             .join(adj, on=_keys(p, "src"))
@@ -110,7 +118,6 @@ def bfs_depth(
             return r.finish(visited)
         visited, _ = r.keep(visited.unionByName(step))
         frontier = step
-    raise RoundLimitExceeded(f"reach did not settle in {max_rounds} rounds")
 
 
 def shortest_reach(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
@@ -143,28 +150,29 @@ def shortest_reach(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
         known = reduce(DataFrame.unionByName, found)
 
 
-def _min_label_rounds(
-    r: "Rounds", adj: DataFrame, labels: DataFrame, p: list[str], col: str, max_rounds: int
-) -> DataFrame:
-    """Propagate the smallest label along ``adj`` (src -> dst) until it settles."""
-    for _ in range(max_rounds):
-        offers = (
-            adj.join(labels.withColumnRenamed("node", "src"), on=_keys(p, "src"))
-            .groupBy(*p, F.col("dst").alias("node"))
-            .agg(F.min(col).alias("_offer"))
+def _nearest_marks(r: "Rounds", edges: DataFrame, p: list[str]) -> DataFrame:
+    """The smallest node that reaches each node (``up``) and that it reaches (``down``), itself included.
+
+    In each round a node takes the marks of its neighbours, and of the nodes that it is
+    marked with, so marks travel over ever longer distances.
+    """
+    links = edges.select(*p, F.col("src").alias("near"), F.col("dst").alias("node"), F.lit(True).alias("along"))
+    links = links.unionByName(edges.select(*p, F.col("dst").alias("near"), F.col("src").alias("node"), F.lit(False).alias("along")))
+    marks = links.select(*p, "node", F.col("node").alias("up"), F.col("node").alias("down")).distinct()
+    moved = 1
+    while moved:
+        marks = marks.select(*p, "node", "up", "down")
+        offers = links.join(marks.withColumnRenamed("node", "near"), _keys(p, "near")).groupBy(*p, "node").agg(
+            F.min(F.when(F.col("along"), F.col("up"))).alias("above"), F.min(F.when(~F.col("along"), F.col("down"))).alias("below")
         )
-        nxt = labels.join(offers, on=_keys(p, "node"), how="left").select(
-            *p,
-            "node",
-            F.least(F.col(col), F.coalesce(F.col("_offer"), F.col(col))).alias(col),
-            F.coalesce(F.col("_offer") < F.col(col), F.lit(False)).alias("_moved"),
+        higher = marks.select(*p, F.col("node").alias("up"), F.col("up").alias("top"))
+        lower = marks.select(*p, F.col("node").alias("down"), F.col("down").alias("bottom"))
+        marks = marks.join(offers, _keys(p, "node")).join(higher, _keys(p, "up")).join(lower, _keys(p, "down")).select(
+            *p, "node", F.least("up", "above", "top").alias("up"), F.least("down", "below", "bottom").alias("down"),
+            (F.least("up", "above", "top") < F.col("up")).alias("rises"), (F.least("down", "below", "bottom") < F.col("down")).alias("falls"),
         )
-        nxt, _ = r.keep(nxt)
-        moved = nxt.where(F.col("_moved")).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RoundLimitExceeded(f"labels did not settle in {max_rounds} rounds")
+        marks, moved = r.keep(marks, "rises or falls")
+    return marks
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
@@ -205,7 +213,7 @@ def _fingerprint(edges: DataFrame, p: list[str]) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*p, "src", "dst").cast("decimal(38,0)"))).first())
 
 
-def trim_acyclic(edges: DataFrame, part: Sequence[str] = (), max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def trim_acyclic(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
     """Drop, round by round, edges touching a node without an in- or out-edge.
 
     What is left is the cyclic core: every node on a cycle survives, together
@@ -216,7 +224,7 @@ def trim_acyclic(edges: DataFrame, part: Sequence[str] = (), max_rounds: int = D
     p = list(part)
     r = Rounds()
     e, size = r.keep(edges.select(*p, "src", "dst").distinct())
-    for _ in range(max_rounds):
+    while True:
         ends = (
             e.select(*p, F.col("src").alias("node"), F.lit(1).alias("_out"), F.lit(0).alias("_in"))
             .unionByName(e.select(*p, F.col("dst").alias("node"), F.lit(0).alias("_out"), F.lit(1).alias("_in")))
@@ -231,82 +239,33 @@ def trim_acyclic(edges: DataFrame, part: Sequence[str] = (), max_rounds: int = D
         if kept_size == size:
             return r.finish(kept)
         e, size = kept, kept_size
-    raise RoundLimitExceeded(f"trimming did not settle in {max_rounds} rounds")
 
 
-def strongly_connected(
-    edges: DataFrame, part: Sequence[str] = (), max_rounds: int = DEFAULT_MAX_ROUNDS
-) -> DataFrame:
+def strongly_connected(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
     """Nodes on a cycle, with their strongly connected component.
 
     Returns ``part..., node, scc, scc_size`` for every node that reaches itself
     along one or more edges: members of components with two or more nodes, and
     nodes with an edge to themselves. ``scc`` is the component's smallest node.
 
-    The acyclic bulk is trimmed first; on the small core the colouring method
-    runs: colour each node with the smallest node that reaches it, then each
-    colour's root collects, walking edges backwards inside its colour, exactly
-    its own component. Resolved components leave the graph and the rest is
-    coloured again.
+    The acyclic bulk is trimmed first. In the small core, each node is marked with the
+    smallest node that reaches it and the smallest that it reaches. If both are the
+    same, that node and this one lie on a cycle. Nodes of one component have equal
+    marks, so only edges between equal marks remain for the next round.
     """
     p = list(part)
-    core = trim_acyclic(edges, p, max_rounds)
     r = Rounds()
-    self_loops, _ = r.keep(
-        core.where(F.col("src") == F.col("dst")).select(*p, F.col("src").alias("node")).distinct()
-    )
-    e = core.where(F.col("src") != F.col("dst"))
-    remaining, left = r.keep(
-        e.select(*p, F.col("src").alias("node")).unionByName(e.select(*p, F.col("dst").alias("node"))).distinct()
-    )
-    found: DataFrame | None = None
-    for _ in range(max_rounds):
-        if left == 0:
-            break
-        live, _ = r.keep(
-            e.join(remaining.withColumnRenamed("node", "src"), on=_keys(p, "src"), how="left_semi").join(
-                remaining.withColumnRenamed("node", "dst"), on=_keys(p, "dst"), how="left_semi"
-            )
-        )
-        colour, _ = r.keep(remaining.withColumn("colour", F.col("node")))
-        colour = _min_label_rounds(r, live, colour, p, "colour", max_rounds)
-        # Edges inside one colour, reversed: walk from each root to the nodes reaching it.
-        c_src = colour.withColumnRenamed("node", "src").withColumnRenamed("colour", "c_src")
-        c_dst = colour.withColumnRenamed("node", "dst").withColumnRenamed("colour", "c_dst")
-        tagged, _ = r.keep(
-            live.join(c_src, on=_keys(p, "src"))
-            .join(c_dst, on=_keys(p, "dst"))
-            .where(F.col("c_src") == F.col("c_dst"))
-            .select(*p, F.col("dst").alias("from_node"), F.col("src").alias("node"), F.col("c_src").alias("colour"))
-        )
-        members, _ = r.keep(colour.where(F.col("node") == F.col("colour")))
-        frontier = members
-        for _ in range(max_rounds):
-            step = (
-                frontier.select(*p, F.col("node").alias("from_node"), "colour")
-                .join(tagged, on=[*p, "from_node", "colour"])
-                .select(*p, "node", "colour")
-                .distinct()
-                .join(members.select(*p, "node"), on=_keys(p, "node"), how="left_anti")
-            )
-            step, n = r.keep(step)
-            if n == 0:
-                break
-            members, _ = r.keep(members.unionByName(step))
-            frontier = step
-        else:
-            raise RoundLimitExceeded("component collection did not settle")
-        resolved = members.select(*p, "node", F.col("colour").alias("scc"))
-        found = resolved if found is None else found.unionByName(resolved)
-        found, _ = r.keep(found)
-        remaining, left = r.keep(
-            remaining.join(members.select(*p, "node"), on=_keys(p, "node"), how="left_anti")
-        )
-    else:
-        raise RoundLimitExceeded("strong components did not settle")
-
-    if found is None:
-        found = edges.sparkSession.createDataFrame([], remaining.schema.add("scc", remaining.schema["node"].dataType))
+    core = trim_acyclic(edges, p)
+    self_loops = core.where(F.col("src") == F.col("dst")).select(*p, F.col("src").alias("node")).distinct()
+    live, left = r.keep(core.where(F.col("src") != F.col("dst")))
+    r.add(live.select(*p, F.col("src").alias("node"), F.col("src").alias("scc")).where("false"))
+    while left:
+        marks = _nearest_marks(r, live, p)
+        r.add(marks.where("up = down").select(*p, "node", F.col("up").alias("scc")))
+        open_marks = marks.where("up <> down").select(*p, "node", "up", "down")
+        between = live.join(open_marks.withColumnRenamed("node", "src"), _keys(p, "src"))
+        live, left = r.keep(between.join(open_marks.withColumnRenamed("node", "dst"), [*p, "dst", "up", "down"]).select(*p, "src", "dst"))
+    found = r.added()
     sizes = found.groupBy(*p, "scc").agg(F.count(F.lit(1)).alias("scc_size"))
     sized = found.join(sizes, on=[*p, "scc"])
     multi = sized.where(F.col("scc_size") > 1)
@@ -321,9 +280,7 @@ def strongly_connected(
     return r.finish(out)
 
 
-def longest_path_levels(
-    edges: DataFrame, part: Sequence[str] = (), max_rounds: int = DEFAULT_MAX_ROUNDS
-) -> DataFrame:
+def longest_path_levels(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
     """Longest-path depth of every node from the nodes without an in-edge.
 
     Kahn-style peeling: a node gets its level once every parent has one, as
@@ -345,10 +302,8 @@ def longest_path_levels(
     fresh, n = r.keep(
         nodes.join(pending, on=_keys(p, "node"), how="left_anti").withColumn("level", F.lit(0))
     )
-    assigned = fresh
-    for _ in range(max_rounds):
-        if n == 0:
-            break
+    r.add(fresh)
+    while n:
         arrivals = (
             e.join(fresh.withColumnRenamed("node", "src"), on=_keys(p, "src"))
             .groupBy(*p, F.col("dst").alias("node"))
@@ -367,10 +322,8 @@ def longest_path_levels(
             .where(F.col("_open") == 0)
             .select(*p, "node", (F.col("_top") + 1).alias("level"))
         )
-        assigned, _ = r.keep(assigned.unionByName(fresh))
-    else:
-        raise RoundLimitExceeded("levels did not settle")
-    out = nodes.join(assigned, on=_keys(p, "node"), how="left").select(*p, "node", F.col("level").cast("int"))
+        r.add(fresh)
+    out = nodes.join(r.added(), on=_keys(p, "node"), how="left").select(*p, "node", F.col("level").cast("int"))
     return r.finish(out)
 
 
@@ -378,7 +331,6 @@ def follow_pointers(
     pointers: DataFrame,
     starts: DataFrame,
     part: Sequence[str] = (),
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Walk ``next`` pointers from each start until the chain ends.
 
@@ -405,10 +357,7 @@ def follow_pointers(
         .withColumn("cur", F.col("start"))
         .withColumn("chain", F.array(F.col("start")))
     )
-    done: DataFrame | None = None
-    for _ in range(max_rounds):
-        if n == 0:
-            break
+    while n:
         status = (
             F.when(F.col("next").isNull(), F.lit("end"))
             .when(F.array_contains("chain", F.col("next")), F.lit("cycle"))
@@ -424,25 +373,21 @@ def follow_pointers(
             .when(F.col("status") == "missing", F.col("next"))
             .alias("last"),
         )
-        done = finished if done is None else done.unionByName(finished)
-        done, _ = r.keep(done)
+        r.add(finished)
         state, n = r.keep(
             stepped.where(F.col("status").isNull()).select(
                 *p, "start", F.col("next").alias("cur"), F.concat("chain", F.array("next")).alias("chain")
             )
         )
-    else:
-        raise RoundLimitExceeded(f"pointer chains did not end in {max_rounds} rounds")
-    if done is None:
+    if not r.found:
         return r.finish(state.select(*p, "start", "chain", F.lit(None).cast("string").alias("status"), F.col("cur").alias("last")))
-    return r.finish(done)
+    return r.finish(r.added())
 
 
 def explode_paths(
     edges: DataFrame,
     roots: DataFrame,
     part: Sequence[str] = (),
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Every simple path from each root, aggregated by (root, node, level).
 
@@ -453,35 +398,31 @@ def explode_paths(
     over the paths of the product of edge weights, a path with a NULL weight
     adding nothing (NULL when every path has one).
 
-    Paths are not listed one by one. Only a node on a cycle can be revisited,
-    so each partial path is summarised by its root, end node, length and the
-    set of cyclic-core nodes it has passed; partial paths with equal summaries
+    Paths are not listed one by one. A path that leaves a strongly connected
+    component never comes back to it, so only the nodes passed inside the
+    present component matter. Each partial path is summarised by its root, end
+    node, length and the set of those nodes; partial paths with equal summaries
     are merged (their counts and weight sums added) before the next step. On
     the acyclic bulk the set is empty and the walk is plain dynamic programming.
     """
     p = list(part)
-    core = trim_acyclic(edges.select(*p, "src", "dst"), p, max_rounds)
     r = Rounds()
-    core_nodes = core.select(*p, F.col("src").alias("dst")).distinct().withColumn("_cyclic", F.lit(True))
+    circles = strongly_connected(edges.select(*p, "src", "dst"), p)
     e, _ = r.keep(
-        edges.select(*p, "src", "dst", F.col("weight").cast("double").alias("weight"))
-        .join(core_nodes, on=_keys(p, "dst"), how="left")
-        .withColumn("_cyclic", F.coalesce(F.col("_cyclic"), F.lit(False)))
-        .withColumnRenamed("src", "node")
-        .withColumnRenamed("weight", "w")
+        edges.select(*p, F.col("src").alias("node"), "dst", F.col("weight").cast("double").alias("w")).join(
+            circles.select(*p, F.col("node").alias("dst"), F.col("scc").alias("circle")), on=_keys(p, "dst"), how="left"
+        )
     )
     empty = F.array().cast("array<string>")
     state, n = r.keep(
         roots.select(*p, F.col("node").alias("root"), F.col("node").alias("node"))
         .distinct()
+        .withColumn("within", F.lit(None).cast("string"))
         .withColumn("seen", empty)
         .withColumn("paths", F.lit(1).cast("bigint"))
         .withColumn("weight", F.lit(1.0).cast("double"))
     )
-    out: DataFrame | None = None
-    for level in range(1, max_rounds + 1):
-        if n == 0:
-            break
+    for level in count(1):
         stepped = (
             state.join(e, on=_keys(p, "node"))
             .where(~F.array_contains("seen", F.col("dst")) & (F.col("dst") != F.col("root")))
@@ -489,27 +430,25 @@ def explode_paths(
                 *p,
                 "root",
                 F.col("dst").alias("node"),
-                F.when(F.col("_cyclic"), F.array_sort(F.array_union("seen", F.array("dst"))))
-                .otherwise(F.col("seen"))
+                F.col("circle").alias("within"),
+                F.when(F.col("circle").isNull(), empty)
+                .when(F.col("circle") == F.col("within"), F.array_sort(F.array_union("seen", F.array("dst"))))
+                .otherwise(F.array("dst"))
                 .alias("seen"),
                 "paths",
                 (F.col("weight") * F.col("w")).alias("weight"),
             )
-            .groupBy(*p, "root", "node", "seen")
+            .groupBy(*p, "root", "node", "within", "seen")
             .agg(F.sum("paths").alias("paths"), F.sum("weight").alias("weight"))
         )
         state, n = r.keep(stepped)
         if n == 0:
             break
-        lv = (
+        r.add(
             state.groupBy(*p, "root", "node")
             .agg(F.sum("paths").alias("paths"), F.sum("weight").alias("weight"))
             .withColumn("level", F.lit(level))
         )
-        out = lv if out is None else out.unionByName(lv)
-    else:
-        raise RoundLimitExceeded(f"path explosion did not end in {max_rounds} rounds")
-    if out is None:
-        out = state.select(*p, "root", "node", "paths", "weight").where(F.lit(False)).withColumn("level", F.lit(0))
+    out = r.added() if r.found else state.withColumn("level", F.lit(0))  # without paths the state is empty
     out = out.select(*p, "root", "node", F.col("level").cast("int"), F.col("paths").cast("bigint"), "weight")
     return r.finish(out)

@@ -49,9 +49,12 @@ def test_levels_match_brute_force(spark):
     assert got == {"a": 0, "b": 1, "c": 2, "d": 3, "e": 0, "f": None, "g": None, "h": None}
 
 
-def test_explosion_matches_path_enumeration(spark):
+def test_explosion_matches_path_enumeration(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FOLD", 3)
     pairs = [("r", "a"), ("r", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("d", "c"), ("c", "e"), ("r", "a")]
-    weights = {("r", "a"): 2.0, ("r", "b"): 3.0, ("a", "c"): 1.5, ("b", "c"): 2.0, ("c", "d"): 4.0, ("d", "c"): 1.0, ("c", "e"): 0.5}
+    # Two linked cycles, a node with a line to itself, and a way round between them.
+    pairs += [("e", "f"), ("f", "g"), ("g", "e"), ("e", "g"), ("g", "h"), ("h", "h"), ("d", "g"), ("h", "i")]
+    weights = {pair: 1.0 + k / 4 for k, pair in enumerate(pairs)}
     roots = spark.createDataFrame([("1", "r")], "part string, node string")
     got = {
         (r.node, r.level): (r.paths, r.weight)
