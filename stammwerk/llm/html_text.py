@@ -33,14 +33,15 @@ BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tfoot tr td th caption "
     "blockquote pre figure figcaption address details summary fieldset header footer nav aside form menu dialog button".split()
 )
+# No part gives back what it has read, and what is left open ends with the page, so long broken markup takes linear time.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*+(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
     # A head may lack its closing tag. If a block comes first, its elements are read one by one.
-    rf"|<head\b[^>]*>[^<]*(?:<(?!/head\b|(?:{'|'.join(sorted(BLOCKS))})\b)[^<]*)*</head\s*>"
-    r"|<title\b[^>]*>[^<]*(?:<(?![a-z/!])[^<]*)*"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
+    rf"|<head\b[^<>]*+>[^<]*+(?:<(?!/?head\b|(?:{'|'.join(sorted(BLOCKS))})\b)[^<]*+)*+</head\s*>"
+    r"|<title\b[^<>]*+>[^<]*+(?:<(?![a-z/!])[^<]*+)*+"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )

@@ -117,18 +117,20 @@ def fingerprint_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare every document's fingerprint with that of an edited copy and of the next one.
 
     The edited copy ends with the beginning of the next document instead of its own
-    last quarter.
+    last quarter. One row for each row of the table. If several rows have the next id,
+    the text that sorts first as far as it is needed stands for them. A document without
+    an id has no next one and is left out.
     """
     docs = _table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = winnow.with_fingerprint(docs.where("doc_id is not null"), "text", "marks")
-    lengths = docs.select(F.col("doc_id").alias("id"), F.length("text").alias("n"))
+    lengths = docs.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.length("text")).alias("n"))
     wanted = materialize(winnow.followers(docs).join(lengths, "id").select("id", "next_id", F.expr("n div 4").alias("tail")))
     # What a document needs of the next one is cut there, so no text travels whole for it.
     after = texts.join(wanted, F.col("doc_id") == F.col("next_id")).select(
-        "id", "tail", F.expr("substring(text, 1, int(tail))").alias("head"), winnow.hashes(F.col("marks")).alias("next_marks")
+        "id", F.struct(F.expr("substring(text, 1, int(tail))").alias("head"), winnow.hashes(F.col("marks")).alias("marks")).alias("next")
     )
-    both = texts.join(after, F.col("doc_id") == F.col("id"))
-    edited = F.expr("concat(substring(text, 1, int(length(text) - tail)), head)")
+    both = texts.join(after.groupBy("id").agg(F.min("next").alias("next")), F.col("doc_id") == F.col("id"))
+    edited = F.expr("concat(substring(text, 1, int(length(text) - length(text) div 4)), substring(next.head, 1, int(length(text) div 4)))")
     both = winnow.with_fingerprint(both.withColumn("edited", edited), "edited", "edited_marks")
     both = both.withColumn("own", winnow.hashes(F.col("marks")))
     return both.select(
@@ -138,7 +140,7 @@ def fingerprint_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
         winnow.as_text(F.col("marks")).alias("fingerprint"),
         winnow.as_text(F.col("edited_marks")).alias("edited_fingerprint"),
         winnow.likeness(F.col("own"), winnow.hashes(F.col("edited_marks"))).alias("near_edited"),
-        winnow.likeness(F.col("own"), F.col("next_marks")).alias("near_next"),
+        winnow.likeness(F.col("own"), F.col("next.marks")).alias("near_next"),
     )
 
 

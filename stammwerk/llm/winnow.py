@@ -18,6 +18,8 @@ from stammwerk.operators.graph import materialize
 GRAM, SPREAD = 3, 8
 #: Hashes and positions have 31 bits each.
 _LOW = 0x7FFFFFFF
+#: Thai to Lao, Burmese, Khmer, Japanese syllables, and Han characters: written without blanks between words.
+UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 
 
 def with_fingerprint(texts: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -27,9 +29,12 @@ def with_fingerprint(texts: DataFrame, text_col: str, name: str) -> DataFrame:
     position from the largest one in its lower half. The least number of a window is
     so its smallest hash, and the rightmost one of equals. Windows and grams at the
     end of a text are shorter, so that a short text has a fingerprint too. That of
-    an empty or null text is empty.
+    an empty or null text is empty. White space separates words; in scripts without
+    blanks, each character is a word.
     """
-    words = rf"transform(filter(split({text_col}, '[ \\n]'), word -> word <> ''), word -> xxhash64(word))"
+    text = F.col(text_col)
+    texts = texts.withColumn(name, F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text))
+    words = rf"transform(filter(split({name}, '[ \\t-\\r]'), word -> word <> ''), word -> xxhash64(word))"
     following = ", ".join(f"get({name}, at + {k})" for k in range(1, GRAM))
     rolled = f"transform({name}, (word, at) -> shiftleft(hash(word, {following}) & {_LOW}L, 32) + {_LOW}L - at)"
     # A column for each step, as the next one reads it several times.

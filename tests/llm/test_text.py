@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -197,3 +198,26 @@ def test_all_documents_encode_like_the_tokenizer(spark, sf_mid):
         ids = np.array(tokenizer.encode_ordinary(texts[row.doc_id]), "<u4")
         assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+def test_fingerprints_of_repeated_ids_and_of_text_without_blanks(spark, scratch_dir):
+    """Texts made up of random Han characters, and rows that share an id."""
+    rng = random.Random(4)
+    chinese = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400)) for _ in range(2)]
+    rows = [(1, chinese[0]), (2, chinese[1]), (2, chinese[1]), (3, "one two\tthree four"), (3, "a b c d e"), (4, None), (None, "lost")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = sorted(queries.fingerprint_likeness(spark, scratch_dir).collect(), key=lambda r: (r.doc_id, r.n_chars))
+    assert [(r.doc_id, r.n_chars) for r in found] == [(1, 400), (2, 400), (2, 400), (3, 9), (3, 18), (4, 0)]
+    assert found[0].near_edited > 0.5 and found[0].near_next == 0 and found[1] == found[2]
+    # The edited copies end with the beginning of the next document.
+    edited = [chinese[0][:300] + chinese[1][:100], chinese[1][:300] + "a b c d e"]
+    assert [r.edited_sha256 for r in found[:2]] == [hashlib.sha256(text.encode()).hexdigest() for text in edited]
+
+
+def test_long_broken_markup_takes_linear_time():
+    """Markup made up of tags and quotes that nothing closes."""
+    for piece in ("<a title='x\" ", "<a \"", "<head ", "<head>", "<!x ", "<script ", "<title ", "<p class=\"a' "):
+        start = time.monotonic()
+        html_text.parse("<p>Text</p>" + piece * (1_000_000 // len(piece)))
+        assert time.monotonic() - start < 20
+    assert html_text.parse("<p title='a > b' class=x\">Text")[1] == [(1, "Text")]
