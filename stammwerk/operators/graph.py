@@ -120,10 +120,11 @@ def bfs_depth(
         frontier = step
 
 
-def shortest_reach(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
+def shortest_reach(edges: DataFrame, part: Sequence[str] = (), starts: DataFrame | None = None) -> DataFrame:
     """Every pair of nodes that one or more edges connect, with their least number.
 
-    Returns ``part..., start, node, depth``. A node on a cycle reaches itself. Each
+    Returns ``part..., start, node, depth``, with ``starts`` (``part..., node``) only pairs
+    that start at one of these nodes. A node on a cycle reaches itself. Each
     round extends only the pairs found in the round before. Earlier pairs are read
     again to leave out known ones, but written anew only once in ``FOLD`` rounds.
     """
@@ -132,6 +133,8 @@ def shortest_reach(edges: DataFrame, part: Sequence[str] = ()) -> DataFrame:
     adj, _ = r.keep(edges.select(*p, "src", "dst").dropna().distinct())
     pairs = [*p, "start", "node"]
     step = adj.select(*p, F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("depth"))
+    if starts is not None:
+        step, _ = r.keep(step.join(starts.select(*p, F.col("node").alias("start")), _keys(p, "start"), "left_semi"))
     found, known = [step], step
     while True:
         further = (
