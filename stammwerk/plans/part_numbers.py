@@ -9,6 +9,7 @@ from stammwerk.operators.graph import materialize
 from stammwerk.plans.articles import ARTICLE_KEY, latest_articles
 from stammwerk.plans.imports import products
 from stammwerk.session import work_dir
+from stammwerk.sources.sinks import bloom_filters
 from stammwerk.sources.tables import SourceTables
 
 
@@ -52,5 +53,5 @@ def part_number_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     found = numbers_of_products(materialize(products(spark, source_dir)), tables.articles, tables.article_suppliers)
     path = work_dir(spark, "import/part_numbers")
     ranges = found.repartitionByRange("search_key").sortWithinPartitions("search_key")
-    ranges.write.option("parquet.bloom.filter.enabled#search_key", "true").parquet(path)
+    ranges.write.options(**bloom_filters(["search_key"])).parquet(path)
     return spark.read.parquet(path).select("Mandant", "search_key", "Artikelnummer", "sources", "products")

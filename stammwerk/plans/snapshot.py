@@ -39,6 +39,7 @@ from stammwerk.plans.selection import choose_tables, relationships
 from stammwerk.session import work_dir
 from stammwerk.sources.catalog import database_tables, declared_edges, table_statistics
 from stammwerk.sources.commits import read_records, write_record
+from stammwerk.sources.sinks import bloom_filters
 from stammwerk.sources.tables import (
     BUSINESS_SCHEMA,
     BUSINESS_TABLES,
@@ -186,7 +187,8 @@ def _copy_one(
         )
     obs = Observation()
     # Observed after the range sampling, so each row is counted once.
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer.options(**bloom_filters(keys)).parquet(path)
     rows = int(obs.get["rows"])
     write_record(
         spark,

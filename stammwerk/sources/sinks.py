@@ -7,9 +7,21 @@ people) under one folder. Names are kept whole, never cut to a sheet-name limit.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 
+def bloom_filters(columns: Iterable[str]) -> dict[str, str]:
+    """Parquet options that give columns Bloom filters, each as large as its values need.
+
+    A search for one value then skips the row groups that can't have it. Where values
+    repeat much, Parquet writes a dictionary instead, which serves the same purpose.
+    """
+    enabled = {f"parquet.bloom.filter.enabled#{column}": "true" for column in columns}
+    return enabled | {"parquet.bloom.filter.adaptive.enabled": "true"} if enabled else {}
+
+
 def write_bundle(reports: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[str]:
     """Write each named report to ``out_dir/<name>``; returns the written paths.
 

@@ -1,5 +1,6 @@
 """Snapshot export: round trip, failures, empty tables, reruns after a stop."""
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -112,3 +113,10 @@ def test_summary_lists_failures_sorted(spark, sf_small, scratch_dir):
     assert row.failed == len(res.failures) and list(row.failed_tables) == sorted(row.failed_tables)
     assert row.tables_exported == res.tables.count()
     assert row.declared > 0 and row.inferred > 0
+
+
+def test_key_columns_have_bloom_filters(spark, scratch_dir):
+    rows = spark.range(5000).withColumn("other", F.col("id") * 7)
+    path, _ = snapshot._copy_one(spark, rows, scratch_dir, "dbo", "Prices", ["id"], "made up")
+    query = "SELECT DISTINCT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset IS NOT NULL"
+    assert duckdb.execute(query, [f"{path}/*.parquet"]).fetchall() == [("id",)]
