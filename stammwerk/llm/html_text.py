@@ -56,6 +56,12 @@ FRAME_WORDS = frozenset(
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
 TEXT_WORDS = frozenset("article body content entry main post story text".split())
+#: Frame words that also name subjects, as in ``share-price``, and words that only tell where or how a frame stands.
+ORDINARY_WORDS = frozenset("form menu notice search share social".split())
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box button buttons container field group icon icons inner item items left link links list outer "
+    "panel right row section top wrap wrapper".split()
+)
 _ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
@@ -71,6 +77,16 @@ class Node:
         self.last = ""
 
 
+def name_words(value: str) -> Iterator[str]:
+    """The words of class, id or role names.
+
+    An ordinary word is left out where the rest of its name says that it is a subject.
+    """
+    for name in value.split():
+        words = {word.lower() for word in _WORD.findall(name)}
+        yield from words if words <= FRAME_WORDS | LAYOUT_WORDS else words - ORDINARY_WORDS
+
+
 class TreeModel(NamedTuple):
     """Log odds of each observation, and P(main text) of each kind of element below its parent.
 
@@ -138,7 +154,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         names = frozenset()
         if attributes:
             found = _NAMES.findall(attributes)
-            names = frozenset(w.lower() for _, a, b, c in found for w in _WORD.findall(a or b or c))
+            names = frozenset(w for _, a, b, c in found for w in name_words(a or b or c))
             if any(name.lower() == "hidden" for name, *_ in found):
                 names |= {"modal"}
         nodes.append(Node(path[-1], tag, names))

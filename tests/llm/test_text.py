@@ -186,6 +186,11 @@ def test_text_of_pages_with_all_kinds_of_frames(spark, sf_mid):
     frame = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (4, "w", "<p")], "page_id long, url string, html string")
     rows = {r.page_id: r.text for r in html_text.extract(frame, model).collect()}
     assert rows[1] == wanted and rows[2] == rows[3] == ""
+    inside = page.replace("<script>", "{}<script>")
+    for kept in ('<div class="share-price"><p>The share price rose by a third.</p></div>', "<div class='wide formGuide'>It won three races.</div>"):
+        assert html_text.main_text(inside.replace("{}", kept), model).count("\n") == wanted.count("\n") + 1
+    for left_out in ('<div class="share-buttons"><a href=/x>Share</a></div>', "<div class='search-box left'>Find a story</div>"):
+        assert html_text.main_text(inside.replace("{}", left_out), model) == wanted
     untrained = html_text.train(frame.limit(0))
     assert html_text.extract(frame.limit(0), untrained).count() == 0 and html_text.main_text(page, untrained)
 
