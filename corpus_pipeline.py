@@ -25,11 +25,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rejected are texts without a letter. A missing label in ``lang`` is filled with the
     predicted language, which is ``und`` if no document has a label; labels that exist stay.
+
+    The next stages tell documents by their id. Where several texts share one, a single text
+    keeps it; the others, and texts without an id, get a negative one made from id and text.
     """
-    written = docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(written, language.train(docs)).select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    named = written.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return named.select(docs.columns)
+    written = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = written.select(F.struct("doc_id", "row_key").alias("key"), "text")
+    found = language.predict(keyed, language.train(docs), id_col="key")
+    found = materialize(found.select("key.*", "lang_pred").dropDuplicates(["row_key"]))
+    owners = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+    owners = owners.select("row_key", F.lit(True).alias("keeps_id"))
+    named = written.join(found.select("row_key", "lang_pred"), "row_key").join(owners, "row_key", "left")
+    new_id = F.col("row_key").bitwiseOR(F.lit(-(2**63)))
+    named = named.withColumn("doc_id", F.when(F.col("keeps_id"), F.col("doc_id")).otherwise(new_id))
+    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
