@@ -28,6 +28,7 @@ import json
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -53,6 +54,8 @@ from stammwerk.sources.tables import (
 BLANKED_TYPES = {"image", "binary", "varbinary", "timestamp", "rowversion", "geography", "geometry", "hierarchyid"}
 # Source types copied as unbounded text.
 TEXT_TYPES = {"text", "ntext", "xml", "sql_variant"}
+# Tables that one export copies side by side.
+COPIES_AT_ONCE = 4
 
 TABLE_RECORD = (
     "schema_name string, table_name string, data_path string, rows bigint, fingerprint string, committed_at string"
@@ -209,12 +212,14 @@ def export_snapshot_to(
     mode: str = "entities",
     infer: bool = True,
     on_table_done: Callable[[str, str], None] | None = None,
+    copies_at_once: int = COPIES_AT_ONCE,
 ) -> ExportResult:
     """Copy the tables chosen under ``mode`` into the snapshot folder ``root``.
 
-    Failed tables are listed and skipped; the others still copy. Finished
-    copies from earlier runs with the same fingerprint are reused.
-    ``on_table_done`` is called after each table (copied, reused or failed).
+    Up to ``copies_at_once`` tables are copied side by side. Failed tables are
+    listed and skipped; the others still copy. Finished copies from earlier runs
+    with the same fingerprint are reused. ``on_table_done`` is called after each
+    table (copied, reused or failed), in the order in which they end.
     """
     state = source_state(t)  # taken first, so that a change during the export is noticed later
     tables = database_tables(t.src_tables, TENANT_DATABASE)
@@ -240,26 +245,41 @@ def export_snapshot_to(
     copied: list[tuple[str, str, int, str]] = []
     failures: list[tuple[str, str, str]] = []
     reused: list[str] = []
-    for schema, table in names:
-        try:
-            layout = layouts.get((schema, table), [])
-            if not layout:
-                raise CopyFailed("no column layout in the source catalog")
-            cleaned = clean_projection(source_dataset(t, schema, table), layout)
-            order = {n: i for i, n, _ in layout}
-            keys = sorted(key_cols.get((schema, table), set()) & set(order), key=order.get)
-            fp = _fingerprint(files_state(spark, [t.path(SOURCE_NAMES[table])]), layout, keys)
-            prior = done.get((schema, table, fp))
-            if prior is not None:
-                copied.append((schema, table, prior.rows, prior.data_path))
-                reused.append(f"{schema}.{table}")
+
+    def copy(schema: str, table: str) -> tuple[str, int, bool]:
+        """The folder and rows of a table's copy, and whether an earlier run made it."""
+        layout = layouts.get((schema, table), [])
+        if not layout:
+            raise CopyFailed("no column layout in the source catalog")
+        cleaned = clean_projection(source_dataset(t, schema, table), layout)
+        order = {n: i for i, n, _ in layout}
+        keys = sorted(key_cols.get((schema, table), set()) & set(order), key=order.get)
+        fp = _fingerprint(files_state(spark, [t.path(SOURCE_NAMES[table])]), layout, keys)
+        prior = done.get((schema, table, fp))
+        if prior is not None:
+            return prior.data_path, prior.rows, True
+        return *_copy_one(spark, cleaned, root, schema, table, keys, fp), False
+
+    # Spark runs the jobs of several threads side by side, so small tables don't wait for large ones.
+    pool = ThreadPoolExecutor(copies_at_once)
+    try:
+        running = {pool.submit(copy, *name): name for name in names}
+        for finished in as_completed(running):
+            schema, table = running[finished]
+            try:
+                path, rows, was_there = finished.result()
+            except Exception as exc:  # a failed table is listed; the others continue
+                failures.append((schema, table, f"{type(exc).__name__}: {exc}"))
             else:
-                path, rows = _copy_one(spark, cleaned, root, schema, table, keys, fp)
                 copied.append((schema, table, rows, path))
-        except Exception as exc:  # a failed table is listed; the others continue
-            failures.append((schema, table, f"{type(exc).__name__}: {exc}"))
-        if on_table_done is not None:
-            on_table_done(schema, table)
+                if was_there:
+                    reused.append(f"{schema}.{table}")
+            if on_table_done is not None:
+                on_table_done(schema, table)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    for outcome in (copied, failures, reused):
+        outcome.sort()
 
     manifest = f"{root}/manifest/{run_id}"
     tables_df = spark.createDataFrame(

@@ -1,5 +1,7 @@
 """Snapshot export: round trip, failures, empty tables, reruns after a stop."""
 
+import threading
+
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException
@@ -63,6 +65,26 @@ def test_rerun_after_stop_equals_clean_run(spark, sf_small, scratch_dir):
         assert snapshot.read_snapshot_table(spark, third, s, n).count() == rows
 
 
+def test_tables_are_copied_side_by_side_and_fail_alone(spark, sf_small, scratch_dir, monkeypatch):
+    both, copy = threading.Barrier(2, timeout=40), snapshot._copy_one
+
+    def meet(session, df, root, schema, table, *rest):
+        if table in ("KHKArtikel", "KHKArtikelLieferant"):
+            both.wait()  # passed only while the other one is being copied too
+        if table == "KHKArtikelLieferant":
+            raise OSError("no space left")
+        return copy(session, df, root, schema, table, *rest)
+
+    t = SourceTables(spark, sf_small)
+    monkeypatch.setattr(snapshot, "_copy_one", meet)
+    first = snapshot.export_snapshot_to(spark, t, scratch_dir)
+    assert ("dbo", "KHKArtikelLieferant", "OSError: no space left") in first.failures
+    monkeypatch.undo()
+    second = snapshot.export_snapshot_to(spark, t, scratch_dir)
+    assert sorted(second.reused) == [f"{s}.{n}" for s, n, _ in _tables(first)] and "dbo.KHKArtikel" in second.reused
+    assert {n for _, n, _ in _tables(second)} - {n for _, n, _ in _tables(first)} == {"KHKArtikelLieferant"}
+
+
 def test_empty_table_keeps_its_columns(spark, scratch_dir):
     df = spark.createDataFrame([], "Mandant smallint, Artikelnummer string")
     path, rows = snapshot._copy_one(spark, df, scratch_dir, "dbo", "Leer", ["Artikelnummer"], "fp")
