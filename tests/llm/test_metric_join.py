@@ -111,3 +111,38 @@ def test_repeated_rows(spark):
     found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in metric_join.similar_documents(docs, words=1).collect())
     assert len(found) == 8 and {c for _, _, c in found} == {1, 2}
     assert all(c == 1 for _, n, c in found if n > 2)
+
+
+def test_keys_travel_packed_and_meet_again():
+    rng = np.random.default_rng(4)
+    keys = np.append(rng.integers(0, 1 << 63, 20_000, np.uint64), np.repeat(np.uint64(77 << 40), 50))
+    codes = rng.integers(-(1 << 63), 1 << 63 - 1, len(keys), np.int64)
+    keys[1], keys[2] = keys[0], keys[3]
+    packed = metric_join.pack_keys(keys, codes, 8)
+    assert packed.num_rows <= 8 and packed.nbytes < 11 * len(keys)
+    (rows,) = metric_join.unpack_keys([packed])
+    rows = rows.sort_by([("key", "ascending"), ("brief", "ascending")])
+    brief = codes >> 16 << 16
+    for longest in (100, 10):
+        # In small batches, a list goes on from one to the next.
+        parts = [rows.slice(at, 7) for at in range(0, rows.num_rows, 7)]
+        found = [r for batch in metric_join.shared_lists(parts, longest) for r in batch.to_pylist()]
+        lists = {}
+        for row in found:
+            lists.setdefault(row["head"], set()).add(row["brief"])
+            assert row["long"] == (longest == 10 and row["head"] == min(brief[20_000:]))
+        assert sorted(map(sorted, lists.values())) == sorted(map(sorted, ({*brief[:2]}, {*brief[2:4]}, {*brief[20_000:]})))
+
+
+def test_histograms_tell_large_sets_apart():
+    rng = np.random.default_rng(5)
+    whole = rng.integers(0, 1 << 63, 60_000, np.uint64)
+    sets = [whole[:20_000], np.append(whole[1_000:20_000], whole[50_000:51_500]), whole[20_000:40_000], whole[40_000:41_000]]
+    begins = np.append(0, np.cumsum([len(s) for s in sets]))
+    rows = metric_join.histograms(np.concatenate(sets), begins)
+    links = metric_join.possible_links(np.arange(3), np.diff(begins)[:3], metric_join.aligned(rows[:3]), 0.85)
+    assert links == [(0, 1)]
+    # Distances between sets of any size are at most those of the sets.
+    counts = metric_join.aligned(rows)
+    assert counts.sum(axis=1).tolist() == np.diff(begins).tolist()
+    assert np.abs(counts[0] - counts[1]).sum() <= 2_500
