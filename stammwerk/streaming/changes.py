@@ -27,6 +27,9 @@ from stammwerk.sources.commits import read_records, write_record
 from stammwerk.sources.tables import table_path
 from stammwerk.sources.versioned import VersionedTable
 
+#: Bytes of files that one micro-batch reads. Every batch reads and writes stored rows again, so many small
+#: files go into one.
+BATCH_BYTES = 1 << 30
 RUN_RECORD = "root string, files string, started_at string"
 
 
@@ -51,14 +54,14 @@ def progress_folder(spark: SparkSession, purpose: str, source_path: str) -> str:
     return root
 
 
-def _stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def _stream(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
     schema = spark.read.parquet(path).schema
     # A pattern lets the file source watch a single file as well as a folder; this one fits the exact name only.
     exact = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(exact)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(exact)
 
 
-def run_article_changes(spark: SparkSession, source_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_article_changes(spark: SparkSession, source_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream article change rows into the current article table at ``root``.
 
     The stream keeps, per key, the greatest (change time, row version, row) in
@@ -66,7 +69,7 @@ def run_article_changes(spark: SparkSession, source_path: str, root: str, files_
     dropped for lateness (there is no watermark: a change log's keys never
     expire). Returns the current table after the stream has caught up.
     """
-    changes = _stream(spark, source_path, files_per_batch)
+    changes = _stream(spark, source_path, batch_bytes)
     cols = changes.columns
     packed = F.struct(latest_version_order().alias("_o"), F.struct(*[F.col(c) for c in cols]).alias("_r"))
     best = changes.groupBy(*ARTICLE_KEY).agg(F.max(packed).alias("_best")).select(
@@ -88,13 +91,13 @@ def run_article_changes(spark: SparkSession, source_path: str, root: str, files_
     return sink.current()
 
 
-def run_supplier_counts(spark: SparkSession, source_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_supplier_counts(spark: SparkSession, source_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream supplier rows into per-article row counts at ``root``.
 
     Each micro-batch delivers the new totals of the keys it touched; the sink
     replaces those keys' counts.
     """
-    rows = _stream(spark, source_path, files_per_batch)
+    rows = _stream(spark, source_path, batch_bytes)
     counts = rows.groupBy(*ARTICLE_KEY).agg(F.count(F.lit(1)).alias("AnzahlLieferanten"))
     schema = "Mandant smallint, Artikelnummer string, AnzahlLieferanten bigint"
     sink = VersionedTable(spark, f"{root}/table", schema, ARTICLE_KEY)
