@@ -80,3 +80,17 @@ def test_streams_start_anew_when_a_file_was_replaced(spark, scratch_dir):
     assert total() == 130
     pandas.head(10).to_parquet(f"{folder}/a.parquet")
     assert total() == 40
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    rows = spark.range(60).selectExpr("cast(1 as smallint) AS Mandant", "cast(id % 7 as string) AS Artikelnummer")
+    rows.repartition(6).write.parquet(f"{scratch_dir}/rows")
+
+    def batches(root):
+        return sum(name.isdigit() for name in os.listdir(f"{root}/checkpoint/commits"))
+
+    together = run_supplier_counts(spark, f"{scratch_dir}/rows", f"{scratch_dir}/together")
+    assert batches(f"{scratch_dir}/together") == 1
+    apart = run_supplier_counts(spark, f"{scratch_dir}/rows", f"{scratch_dir}/apart", batch_bytes=1)
+    assert batches(f"{scratch_dir}/apart") == 6
+    assert _same(together, apart) and together.agg(F.sum("AnzahlLieferanten")).first()[0] == 60
