@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.operators.enrich import join_on, lookup_min
-from stammwerk.operators.graph import follow_pointers
+from stammwerk.operators.graph import follow_pointers, materialize
 from stammwerk.plans.articles import ARTICLE_KEY, latest_articles
 from stammwerk.sources.tables import SourceTables
 
@@ -92,16 +92,15 @@ def group_tree_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return group_tree(t.article_groups, t.articles)
 
 
-def _tokens(df: DataFrame) -> DataFrame:
-    """Distinct name words and the maker of each article, as ``Mandant, Artikelnummer, token``."""
-    words = df.select(
-        *ARTICLE_KEY,
-        F.explode(F.split(F.lower(F.coalesce(F.col("Bezeichnung1"), F.lit(""))), r"[^\p{L}\p{N}]+")).alias("token"),
-    ).where(F.length("token") >= 1)
-    maker = df.select(
-        *ARTICLE_KEY, F.concat(F.lit("maker:"), F.lower(F.trim(F.col("Hersteller")))).alias("token")
-    ).where(F.col("Hersteller").isNotNull() & (F.trim(F.col("Hersteller")) != ""))
-    return words.unionByName(maker).distinct()
+#: Articles for which one task compares groups. Each meets hundreds of groups, whose sums have to fit in memory.
+ARTICLES_PER_TASK = 1_000
+
+
+def _token_list(df: DataFrame) -> DataFrame:
+    """Distinct name words and the maker of each row, as ``Mandant, Artikelnummer, tokens``."""
+    words = F.split(F.lower(F.coalesce(F.col("Bezeichnung1"), F.lit(""))), r"[^\p{L}\p{N}]+")
+    maker = F.when(F.trim("Hersteller") != "", F.concat(F.lit("maker:"), F.lower(F.trim("Hersteller"))))
+    return df.select(*ARTICLE_KEY, F.array_distinct(F.filter(F.concat(words, F.array(maker)), lambda t: F.length(t) >= 1)).alias("tokens"))
 
 
 def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame | None = None) -> DataFrame:
@@ -116,8 +115,13 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
     sharing a token with the article are scored one by one, and of the others only
     the best can win. It depends on nothing but the tenant and the number of tokens,
     so it is worked out once for each. ``matched_tokens`` is 0 where it wins.
+
+    Pairs of article and group are many, so an article's pairs stay in one task: only
+    articles are shuffled. The token counts are written first, which tells Spark their
+    size; it can then send them to every task.
     """
-    tt = join_on(_tokens(train), train.select(*ARTICLE_KEY, "group"), ARTICLE_KEY, "inner").select(
+    train_tokens = _token_list(train).select(*ARTICLE_KEY, F.explode("tokens").alias("token")).distinct()
+    tt = join_on(train_tokens, train.select(*ARTICLE_KEY, "group"), ARTICLE_KEY, "inner").select(
         "Mandant", "group", "token"
     )
     if group_names is not None:
@@ -126,12 +130,12 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
             F.explode(F.split(F.lower(F.coalesce(F.col("name"), F.lit(""))), r"[^\p{L}\p{N}]+")).alias("token"),
         ).where(F.length("token") >= 1)
         tt = tt.unionByName(words.join(train.select("Mandant", "group").distinct(), ["Mandant", "group"], "left_semi"))
-    n_tg = tt.groupBy("Mandant", "group", "token").agg(F.count(F.lit(1)).alias("n_tg"))
-    per_group = tt.groupBy("Mandant", "group").agg(F.count(F.lit(1)).alias("T_g"))
+    n_tg = materialize(tt.groupBy("Mandant", "group", "token").agg(F.count(F.lit(1)).alias("n_tg")))
+    per_group = n_tg.groupBy("Mandant", "group").agg(F.sum("n_tg").alias("T_g"))
     docs = train.groupBy("Mandant", "group").agg(F.count(F.lit(1)).alias("N_g"))
     tenant = train.groupBy("Mandant").agg(F.count(F.lit(1)).alias("N"))
-    vocab = tt.select("Mandant", "token").distinct().groupBy("Mandant").agg(F.count(F.lit(1)).alias("V"))
-    model = (
+    vocab = n_tg.select("Mandant", "token").distinct().groupBy("Mandant").agg(F.count(F.lit(1)).alias("V"))
+    model = materialize(
         per_group.join(docs, on=["Mandant", "group"])
         .join(tenant, on="Mandant")
         .join(vocab, on="Mandant")
@@ -141,34 +145,36 @@ def suggest_groups(train: DataFrame, targets: DataFrame, group_names: DataFrame
             F.log(F.col("T_g") + F.col("V")).alias("denom"),
         )
     )
-    at = _tokens(targets)
-    size = targets.select(*ARTICLE_KEY).distinct().join(
-        at.groupBy(*ARTICLE_KEY).agg(F.count(F.lit(1)).alias("n_tokens")), ARTICLE_KEY, "left"
-    ).fillna(0, ["n_tokens"])
+    wanted, rows = materialize(_token_list(targets.dropna(subset=ARTICLE_KEY)), counted=True)
+    articles = (
+        wanted.repartition(rows // ARTICLES_PER_TASK + 1, *ARTICLE_KEY)
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .withColumn("n_tokens", F.size("tokens"))
+    )
+    score = F.col("prior") + F.col("evidence") - F.col("n_tokens") * F.col("denom")
     hits = (
-        at.join(n_tg, on=["Mandant", "token"])
-        .groupBy(*ARTICLE_KEY, "group")
+        articles.select(*ARTICLE_KEY, "n_tokens", F.explode("tokens").alias("token"))
+        .join(n_tg, on=["Mandant", "token"])
+        .groupBy(*ARTICLE_KEY, "n_tokens", "group")
         .agg(F.sum(F.log(F.col("n_tg") + 1)).alias("evidence"), F.count(F.lit(1)).alias("matched"))
+        .join(model, on=["Mandant", "group"])
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.max(F.struct(score.alias("score"), "matched", "group")).alias("_hit"))
     )
     # A group that shares a token scores higher than without it, so the best group by
     # the number of tokens alone stands for all groups that share none.
-    plain = F.struct((F.col("prior") - F.col("n_tokens") * F.col("denom")).alias("score"), "group")
-    best_plain = (
-        size.select("Mandant", "n_tokens").distinct().join(model, "Mandant").groupBy("Mandant", "n_tokens").agg(F.max(plain).alias("_p"))
-    )
-    fallback = size.join(best_plain, ["Mandant", "n_tokens"]).select(
-        *ARTICLE_KEY, F.col("_p.group").alias("group"), F.lit(0.0).alias("evidence"), F.lit(0).cast("bigint").alias("matched")
+    plain = F.struct(
+        (F.col("prior") - F.col("n_tokens") * F.col("denom")).alias("score"), F.lit(0).cast("bigint").alias("matched"), "group"
     )
-    cands = hits.unionByName(fallback).groupBy(*ARTICLE_KEY, "group").agg(
-        F.max("evidence").alias("evidence"), F.max("matched").alias("matched")
-    )
-    scored = (
-        cands.join(model, on=["Mandant", "group"])
-        .join(size, on=ARTICLE_KEY)
-        .withColumn("score", F.col("prior") + F.col("evidence") - F.col("n_tokens") * F.col("denom"))
+    best_plain = (
+        articles.select("Mandant", "n_tokens").distinct().join(model, "Mandant").groupBy("Mandant", "n_tokens").agg(F.max(plain).alias("_plain"))
     )
-    best = scored.groupBy(*ARTICLE_KEY).agg(
-        F.max(F.struct("score", F.col("matched"), F.col("group"))).alias("_b")
+    best = (
+        articles.select(*ARTICLE_KEY, "n_tokens")
+        .join(best_plain, ["Mandant", "n_tokens"])
+        .join(hits, ARTICLE_KEY, "left")
+        .select(*ARTICLE_KEY, F.greatest("_hit", "_plain").alias("_b"))
     )
     return best.select(
         *ARTICLE_KEY,

@@ -91,3 +91,16 @@ def test_plans_have_no_python_udf_or_cartesian(spark, sf_small):
     for job in (articles.article_quality_kpis, suppliers.preferred_supplier, groups.group_tree_counts):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_group_suggestion_shuffles_articles_not_their_pairs_with_groups(spark):
+    names = [f"word{i}" for i in range(30)]
+    train = spark.createDataFrame(
+        [(1, f"A{g}-{i}", " ".join(names), None, f"g{g}") for g in range(20) for i in range(2)],
+        "Mandant int, Artikelnummer string, Bezeichnung1 string, Hersteller string, group string",
+    )
+    found = groups.suggest_groups(train, train.drop("group"))
+    assert found.count() == 40
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("group#" in line for line in exchanges)
