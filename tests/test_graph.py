@@ -114,3 +114,18 @@ def test_shortest_reach_matches_brute_force(spark, monkeypatch):
             front = {b for a, b in pairs if a in front and b} - seen
             depth += 1
     assert got == sorted(want)
+
+
+def test_shortest_reach_reads_earlier_pairs_only_now_and_then(spark, monkeypatch):
+    read = []
+
+    def write(df, *args, **kwargs):
+        read.append(len({file.rsplit("/", 1)[0] for file in df.inputFiles()}))
+        return materialize(df, *args, **kwargs)
+
+    materialize = graph.materialize
+    monkeypatch.setattr(graph, "materialize", write)
+    chain = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(12)]
+    assert graph.shortest_reach(_edges(spark, chain), ["part"]).count() == 12 * 13 // 2
+    # A round reads the pairs of the last one and the edges; every fifth reads all pairs.
+    assert sum(folders > 2 for folders in read) <= len(read) // 4
