@@ -75,6 +75,30 @@ def test_explosion_matches_path_enumeration(spark, monkeypatch):
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9
 
 
+def test_ways_through_a_circle_are_found_once_for_all_roots(spark, monkeypatch):
+    rows = []
+
+    def write(df, *args, **kwargs):
+        out = materialize(df, *args, **kwargs)
+        if "seen" in df.columns:
+            rows.append(out[1])
+        return out
+
+    materialize = graph.materialize
+    monkeypatch.setattr(graph, "materialize", write)
+    circle = list(itertools.permutations("abcd", 2))
+    written = []
+    for names in (["r0"], ["r0", "r1", "r2", "r3"]):
+        rows.clear()
+        roots = spark.createDataFrame([("1", name) for name in names], "part string, node string")
+        pairs = [*circle, *((name, "a") for name in names), ("d", "e")]
+        got = {(r.root, r.node, r.level): r.paths for r in graph.explode_paths(_edges(spark, pairs), roots, ["part"]).collect()}
+        # From a to d lead one direct way, two by one other node and two by both.
+        assert [got[name, "e", level] for name in names for level in (3, 4, 5)] == [1, 2, 2] * len(names)
+        written.append(sum(rows))
+    assert written[0] == written[1] > 0
+
+
 def test_reach_and_components(spark):
     pairs = _random_graph(7, n=15, m=12)
     e = _edges(spark, pairs).select("src", "dst")
