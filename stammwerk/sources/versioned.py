@@ -43,7 +43,7 @@ class VersionedTable:
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).where("false")  # the planner sees that it is empty
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
@@ -56,20 +56,26 @@ class VersionedTable:
 
         ``combine(stored, changes)`` gets the stored rows of all touched buckets and
         returns what they hold from now on. It must keep every changed key. ``seq``
-        orders the versions; by default the new one follows the latest.
+        orders the versions; by default the new one follows the latest. Changes with a
+        ``seq`` that the table has reached are in it already and are not merged again.
         """
         last = self._latest()
+        if last and seq is not None and seq <= last.seq:
+            return self.current()
         parts = {part.bucket: part.path for part in last.parts} if last else {}
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(last.buckets if last else self.buckets)).cast("int")
-        changes = materialize(changes)
-        touched = [row[0] for row in changes.select(bucket).distinct().collect()]  # at most one row a bucket
-        if not touched:
-            return self.current()
-        merged = combine(self._read([parts[b] for b in touched if b in parts]), changes)
+        stored = []
+        if parts:  # the first changes touch no stored rows and are written only once
+            changes = materialize(changes)
+            stored = [parts[row[0]] for row in changes.select(bucket).distinct().collect() if row[0] in parts]
+        merged = combine(self._read(stored), changes)
         path = f"{self.root}/versions/{uuid.uuid4().hex}"
         # Rebalancing gives a small bucket one file and splits a large one over several tasks.
         merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
-        parts |= {b: f"{path}/_bucket={b}" for b in touched}
+        written = self.spark.read.schema("_bucket int").parquet(path).distinct().collect()  # at most one row a bucket
+        if not written:
+            return self.current()
+        parts |= {row[0]: f"{path}/_bucket={row[0]}" for row in written}
         record = {
             "seq": seq if seq is not None else last.seq + 1 if last else 0,
             "buckets": last.buckets if last else self.buckets,

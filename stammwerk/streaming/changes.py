@@ -1,11 +1,11 @@
 """Streaming maintenance of the current article table and the supplier counts.
 
-Both read a table as a file stream, keep the running result in Spark's state
-store (checkpointed in the shared folder), and merge each micro-batch's updated
-keys into a versioned sink table. A replayed micro-batch carries the same
-updated rows, and the merge keeps a maximum or replaces a count by its new
-total, so replaying it changes nothing: after a stop, restarting from the
-checkpoint neither loses nor double-applies rows.
+Both read a table as a file stream, with their progress checkpointed in the shared
+folder, and merge each micro-batch into a versioned table. That table is the
+running result, so no second copy of it is kept in a state store. Each version
+carries the number of its micro-batch, and a replayed micro-batch that the table
+already holds is not merged again: after a stop, restarting from the checkpoint
+neither loses nor double-applies rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stammwerk.functions.expressions import latest_version_order
-from stammwerk.operators.enrich import join_on
 from stammwerk.plans.articles import ARTICLE_KEY
 from stammwerk.plans.current import merge_latest
 from stammwerk.session import work_dir
@@ -61,28 +61,14 @@ def _stream(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(exact)
 
 
-def run_article_changes(spark: SparkSession, source_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream article change rows into the current article table at ``root``.
-
-    The stream keeps, per key, the greatest (change time, row version, row) in
-    the state store; late rows lose against what the state holds, and no row is
-    dropped for lateness (there is no watermark: a change log's keys never
-    expire). Returns the current table after the stream has caught up.
-    """
-    changes = _stream(spark, source_path, batch_bytes)
-    cols = changes.columns
-    packed = F.struct(latest_version_order().alias("_o"), F.struct(*[F.col(c) for c in cols]).alias("_r"))
-    best = changes.groupBy(*ARTICLE_KEY).agg(F.max(packed).alias("_best")).select(
-        *[F.col(f"_best._r.{c}").alias(c) for c in cols]
-    )
-    sink = VersionedTable(spark, f"{root}/table", changes.schema, ARTICLE_KEY)
+def _merge_stream(rows: DataFrame, sink: VersionedTable, combine: Callable[[DataFrame, DataFrame], DataFrame], root: str) -> DataFrame:
+    """Merge the stream's new rows into ``sink`` and return the table once the stream has caught up."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(batch, merge_latest, batch_id)
+        sink.merge(batch, combine, batch_id)
 
     q = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        rows.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -91,44 +77,43 @@ def run_article_changes(spark: SparkSession, source_path: str, root: str, batch_
     return sink.current()
 
 
+def run_article_changes(spark: SparkSession, source_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream article change rows into the current article table at ``root``.
+
+    The table keeps, per key, the greatest (change time, row version, row); late
+    rows lose against what it holds, and no row is dropped for lateness. Returns
+    the current table after the stream has caught up.
+    """
+    changes = _stream(spark, source_path, batch_bytes)
+    sink = VersionedTable(spark, f"{root}/table", changes.schema, ARTICLE_KEY)
+    return _merge_stream(changes, sink, merge_latest, root)
+
+
 def run_supplier_counts(spark: SparkSession, source_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream supplier rows into per-article row counts at ``root``.
 
-    Each micro-batch delivers the new totals of the keys it touched; the sink
-    replaces those keys' counts.
+    Each new row adds one to the count that the table holds for its key.
     """
-    rows = _stream(spark, source_path, batch_bytes)
-    counts = rows.groupBy(*ARTICLE_KEY).agg(F.count(F.lit(1)).alias("AnzahlLieferanten"))
+    rows = _stream(spark, source_path, batch_bytes).select(*ARTICLE_KEY, F.lit(1).cast("bigint").alias("AnzahlLieferanten"))
     schema = "Mandant smallint, Artikelnummer string, AnzahlLieferanten bigint"
     sink = VersionedTable(spark, f"{root}/table", schema, ARTICLE_KEY)
 
-    def replace(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        return join_on(stored, totals, ARTICLE_KEY, "left_anti").unionByName(totals)
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*ARTICLE_KEY).agg(F.sum("AnzahlLieferanten").alias("AnzahlLieferanten"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(batch, replace, batch_id)
-
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return sink.current()
+    return _merge_stream(rows, sink, add, root)
 
 
 def stream_article_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current article table, maintained from the article extract read as a stream."""
     path = table_path(source_dir, "articles")
-    return run_article_changes(spark, path, progress_folder(spark, "streams/article_changes", path))
+    return run_article_changes(spark, path, progress_folder(spark, "streams/current_articles", path))
 
 
 def stream_supplier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Supplier rows per article key, maintained from the supplier table read as a stream."""
     path = table_path(source_dir, "article_suppliers")
-    return run_supplier_counts(spark, path, progress_folder(spark, "streams/supplier_counts", path))
+    return run_supplier_counts(spark, path, progress_folder(spark, "streams/article_supplier_counts", path))
 
 
 STREAM_SUPPLIER_COUNTS_SQL = """

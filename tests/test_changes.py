@@ -94,3 +94,33 @@ def test_small_files_share_a_batch(spark, scratch_dir):
     apart = run_supplier_counts(spark, f"{scratch_dir}/rows", f"{scratch_dir}/apart", batch_bytes=1)
     assert batches(f"{scratch_dir}/apart") == 6
     assert _same(together, apart) and together.agg(F.sum("AnzahlLieferanten")).first()[0] == 60
+
+
+def test_a_replayed_batch_is_not_counted_twice(spark, scratch_dir):
+    rows = spark.range(60).selectExpr("cast(1 as smallint) AS Mandant", "cast(id % 7 as string) AS Artikelnummer")
+    rows.repartition(3).write.parquet(f"{scratch_dir}/rows")
+    root = f"{scratch_dir}/counts"
+    want = run_supplier_counts(spark, f"{scratch_dir}/rows", root, batch_bytes=1).collect()
+    assert sum(row.AnzahlLieferanten for row in want) == 60 and len(want) == 7
+    for name in ("2", ".2.crc"):  # as after a stop between the merge of the last batch and the end of the batch
+        os.remove(f"{root}/checkpoint/commits/{name}")
+    again = run_supplier_counts(spark, f"{scratch_dir}/rows", root, batch_bytes=1)
+    assert os.path.exists(f"{root}/checkpoint/commits/2") and sorted(again.collect()) == sorted(want)
+
+
+def test_streams_keep_their_result_only_in_the_table(spark, sf_small, scratch_dir):
+    for run, table in ((run_supplier_counts, "article_suppliers"), (run_article_changes, "articles")):
+        run(spark, table_path(sf_small, table), f"{scratch_dir}/{table}")
+        assert not os.path.exists(f"{scratch_dir}/{table}/checkpoint/state")
+
+
+def test_changes_that_the_table_holds_are_not_merged_again(spark, scratch_dir):
+    rows = spark.range(9).selectExpr("cast(id as string) AS Nummer", "id AS Menge")
+    table = VersionedTable(spark, f"{scratch_dir}/t", rows.schema, ["Nummer"])
+
+    def add(stored, changes):
+        return stored.unionByName(changes).groupBy("Nummer").agg(F.sum("Menge").alias("Menge"))
+
+    assert table.merge(rows.limit(0), add, 0).count() == 0
+    for seq, total in ((0, 36), (0, 36), (1, 72), (0, 72), (1, 72)):
+        assert table.merge(rows, add, seq).agg(F.sum("Menge")).first()[0] == total
