@@ -124,3 +124,10 @@ def test_changes_that_the_table_holds_are_not_merged_again(spark, scratch_dir):
     assert table.merge(rows.limit(0), add, 0).count() == 0
     for seq, total in ((0, 36), (0, 36), (1, 72), (0, 72), (1, 72)):
         assert table.merge(rows, add, seq).agg(F.sum("Menge")).first()[0] == total
+
+
+def test_late_article_rows_lose_in_whichever_batch_they_come(spark, sf_small, scratch_dir):
+    a = spark.read.parquet(table_path(sf_small, "articles"))
+    a.unionByName(a).repartition(3).write.parquet(f"{scratch_dir}/rows")
+    got = run_article_changes(spark, f"{scratch_dir}/rows", f"{scratch_dir}/a", batch_bytes=1)
+    assert _same(got, merge_latest(a.limit(0), a))
